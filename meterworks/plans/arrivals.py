@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators.dedup import first_per_key
 from meterworks.operators.timeline import time_bucket
-from meterworks.plans.ingest import classify, first_deliveries
+from meterworks.plans.ingest import FIRST_ORDER_SQL, classify, delivery_order, first_deliveries
 from meterworks.plans.usage import customer_daily, with_month_to_date
 from meterworks.session import new_work_path, shared_dir
 from meterworks.sources.tables import read_table
@@ -42,8 +42,8 @@ def with_high_mark(raw: DataFrame, bucket_seconds: int = 10) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, base_dir: str, hours: int = 1) -> DataFrame:
     """First deliveries whose event time lags the arrival high-water mark by over ``hours``."""
-    raw = read_table(spark, base_dir, "meter_events").select("event_id", "account_id", "event_time", "ingested_at")
-    marked = first_per_key(with_high_mark(raw), ["event_id"], [F.col("ingested_at").asc()])
+    raw = read_table(spark, base_dir, "meter_events")
+    marked = first_per_key(with_high_mark(raw), ["event_id"], delivery_order())
     lag_us = F.unix_micros("high_mark") - F.unix_micros("event_time")
     return (
         marked.where(F.col("event_time").isNotNull() & (lag_us > hours * 3600 * 1_000_000))
@@ -54,12 +54,12 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str, hours: int = 1) ->
     )
 
 
-STREAM_LATE_ARRIVALS_SQL = """
+STREAM_LATE_ARRIVALS_SQL = f"""
 WITH m AS (
   SELECT *, max(event_time) OVER (ORDER BY ingested_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS high_mark
   FROM meter_events
 ), f AS (
-  SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+  SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {FIRST_ORDER_SQL}) = 1
 )
 SELECT event_id, account_id, event_time, ingested_at, high_mark,
        (epoch_us(high_mark) - epoch_us(event_time)) / 1e6 AS lateness_seconds

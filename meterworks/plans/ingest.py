@@ -62,13 +62,27 @@ def canonical_meter(raw: str | Column) -> Column:
     return F.when(m.isin(*KNOWN_METERS), m)
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the delivery with the earliest ``ingested_at``.
+# Tie-break among deliveries of one event with equal ingested_at.  Such rows
+# should be exact copies; when a feed breaks that, the row with known values
+# (nulls last), then the smallest values, wins, so the pick is repeatable.
+TIE_BREAK = ("event_time", "account_id", "meter", "quantity", "region", "source", "payload")
 
-    Rows tied on ``event_id`` and ``ingested_at`` are copies, so any of them
-    may stand for the event.
-    """
-    return first_per_key(raw, ["event_id"], [F.col("ingested_at").asc()])
+
+def delivery_order() -> list[Column]:
+    return [F.col("ingested_at").asc()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
+
+
+def delivery_rank_struct(*rest: str) -> Column:
+    """A struct whose minimum is the first delivery in ``delivery_order``."""
+    fields = [F.col("ingested_at")]
+    for c in TIE_BREAK:
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
+    return F.struct(*fields, *[F.col(c) for c in rest if c not in TIE_BREAK])
+
+
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """One row per ``event_id``: the delivery with the earliest ``ingested_at``."""
+    return first_per_key(raw, ["event_id"], delivery_order())
 
 
 def classify(first: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -157,6 +171,10 @@ def write_ingest(spark: SparkSession, base_dir: str, clean_path: str, quarantine
 # Reference SQL (DuckDB dialect) for the clean and rejected events; the
 # other queries over clean usage build on CLEAN_EVENTS_SQL as a CTE body.
 _WS = "' ' || chr(9) || chr(10) || chr(13)"
+FIRST_ORDER_SQL = (
+    "ingested_at, event_time NULLS LAST, account_id NULLS LAST, meter NULLS LAST, "
+    "quantity NULLS LAST, region NULLS LAST, source NULLS LAST, payload NULLS LAST"
+)
 CLASSIFIED_EVENTS_SQL = f"""
 SELECT e.*, a.account_id IS NOT NULL AS known,
        lower(trim(e.meter, {_WS})) AS meter_norm,
@@ -174,7 +192,9 @@ SELECT e.*, a.account_id IS NOT NULL AS known,
        END AS reason
 FROM (
   SELECT * FROM meter_events
-  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, event_time NULLS LAST,
+    account_id NULLS LAST, meter NULLS LAST, quantity NULLS LAST, region NULLS LAST,
+    source NULLS LAST, payload NULLS LAST) = 1
 ) e
 LEFT JOIN (SELECT DISTINCT account_id FROM accounts) a ON e.account_id = a.account_id
 """

@@ -319,7 +319,9 @@ def ingest_lag_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 INGEST_LAG_BY_SOURCE_SQL = """
 WITH f AS (
   SELECT * FROM meter_events
-  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, event_time NULLS LAST,
+    account_id NULLS LAST, meter NULLS LAST, quantity NULLS LAST, region NULLS LAST,
+    source NULLS LAST, payload NULLS LAST) = 1
 ), l AS (
   SELECT source, CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,
          epoch_us(ingested_at) - epoch_us(event_time) AS lag
@@ -373,5 +375,7 @@ def redundant_event_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 REDUNDANT_EVENT_COPIES_SQL = """
 SELECT event_id, ingested_at, count(*) - 1 AS extra_copies
-FROM meter_events GROUP BY ALL HAVING count(*) > 1
+FROM meter_events
+GROUP BY event_id, account_id, meter, quantity, event_time, ingested_at, region, source, attrs, tags, payload
+HAVING count(*) > 1
 """

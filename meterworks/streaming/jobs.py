@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterworks.functions.text import norm_upper
 from meterworks.plans.accounts import ACCOUNT_COLUMNS, apply_changes, snapshot_state
-from meterworks.plans.ingest import with_clean
+from meterworks.plans.ingest import FIRST_ORDER_SQL, with_clean
 from meterworks.session import new_work_path
 from meterworks.sources.tables import read_table, stream_table
 from meterworks.streaming.pipeline import (
@@ -307,9 +307,9 @@ def stream_change_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- reference SQL (DuckDB dialect): each stream's final result equals a batch
 # query over the whole table ----------------------------------------------------
 
-_FIRSTS_SQL = """
+_FIRSTS_SQL = f"""
 SELECT * FROM meter_events
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {FIRST_ORDER_SQL}) = 1
 """
 
 STREAM_DEDUP_EVENTS_SQL = f"""

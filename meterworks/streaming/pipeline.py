@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.text import norm_lower
-from meterworks.plans.ingest import KNOWN_METERS
+from meterworks.plans.ingest import KNOWN_METERS, delivery_rank_struct
 from meterworks.sources.schemas import METER_EVENTS
 from meterworks.sources.tables import read_table, stream_table
 
@@ -64,7 +64,7 @@ def first_delivery_stage(spark: SparkSession, base_dir: str, work_dir: str, max_
         raw.withColumn("_bt", F.current_timestamp())
         .groupBy("event_id")
         .agg(
-            F.min(F.struct("ingested_at", *[c for c in FIRST_COLUMNS if c not in ("event_id", "ingested_at")])).alias("_first"),
+            F.min(delivery_rank_struct(*[c for c in FIRST_COLUMNS if c not in ("event_id", "ingested_at")])).alias("_first"),
             F.min("_bt").alias("_first_bt"),
             F.max("_bt").alias("_last_bt"),
         )
@@ -74,7 +74,9 @@ def first_delivery_stage(spark: SparkSession, base_dir: str, work_dir: str, max_
         target = os.path.join(sink, f"batch_id={batch_id}")
         if path_exists(spark, target):
             return
-        new = batch.where(F.col("_first_bt") == F.col("_last_bt")).select("event_id", "_first.*")
+        new = batch.where(F.col("_first_bt") == F.col("_last_bt")).select(
+            "event_id", *[F.col(f"_first.{c}").alias(c) for c in FIRST_COLUMNS if c != "event_id"]
+        )
         new.select(*FIRST_COLUMNS).write.mode("overwrite").parquet(target)
 
     writer = (
