@@ -65,7 +65,7 @@ def canonical_meter(raw: str | Column) -> Column:
 # Tie-break among deliveries of one event with equal ingested_at.  Such rows
 # should be exact copies; when a feed breaks that, the row with known values
 # (nulls last), then the smallest values, wins, so the pick is repeatable.
-TIE_BREAK = ("event_time", "account_id", "meter", "quantity", "region", "source", "payload")
+TIE_BREAK = ("event_time", "account_id", "meter", "quantity", "region", "source", "payload", "tags", "attrs")
 
 
 def delivery_order() -> list[Column]:
@@ -173,7 +173,8 @@ def write_ingest(spark: SparkSession, base_dir: str, clean_path: str, quarantine
 _WS = "' ' || chr(9) || chr(10) || chr(13)"
 FIRST_ORDER_SQL = (
     "ingested_at, event_time NULLS LAST, account_id NULLS LAST, meter NULLS LAST, "
-    "quantity NULLS LAST, region NULLS LAST, source NULLS LAST, payload NULLS LAST"
+    "quantity NULLS LAST, region NULLS LAST, source NULLS LAST, payload NULLS LAST, "
+    "tags NULLS LAST, attrs NULLS LAST"
 )
 CLASSIFIED_EVENTS_SQL = f"""
 SELECT e.*, a.account_id IS NOT NULL AS known,
@@ -192,9 +193,7 @@ SELECT e.*, a.account_id IS NOT NULL AS known,
        END AS reason
 FROM (
   SELECT * FROM meter_events
-  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, event_time NULLS LAST,
-    account_id NULLS LAST, meter NULLS LAST, quantity NULLS LAST, region NULLS LAST,
-    source NULLS LAST, payload NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {FIRST_ORDER_SQL}) = 1
 ) e
 LEFT JOIN (SELECT DISTINCT account_id FROM accounts) a ON e.account_id = a.account_id
 """

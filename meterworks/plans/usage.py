@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.text import norm_lower
 from meterworks.operators.quantiles import exact_percentiles
 from meterworks.plans.ingest import (
+    FIRST_ORDER_SQL,
     KNOWN_METERS,
     canonical_meter,
     clean_events,
@@ -316,12 +317,10 @@ def ingest_lag_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-INGEST_LAG_BY_SOURCE_SQL = """
+INGEST_LAG_BY_SOURCE_SQL = f"""
 WITH f AS (
   SELECT * FROM meter_events
-  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, event_time NULLS LAST,
-    account_id NULLS LAST, meter NULLS LAST, quantity NULLS LAST, region NULLS LAST,
-    source NULLS LAST, payload NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {FIRST_ORDER_SQL}) = 1
 ), l AS (
   SELECT source, CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,
          epoch_us(ingested_at) - epoch_us(event_time) AS lag
