@@ -29,6 +29,19 @@ ACCOUNT_COLUMNS = ["account_id", *IMAGE, "created_at", "last_seq"]
 SNAPSHOT_START = "2026-03-01 00:00:00"
 
 
+# Order of deliveries of one change: earliest arrival first; equal arrivals
+# should be copies, and if a feed breaks that, known values (nulls last) and
+# then the smallest values win, so the pick is repeatable.
+CHANGE_TIE_BREAK = ("account_id", "op", "seq", "changed_at", *IMAGE)
+CHANGE_ORDER_SQL = "received_at, " + ", ".join(f"{c} NULLS LAST" for c in CHANGE_TIE_BREAK)
+
+
+def first_change_deliveries(changes: DataFrame) -> DataFrame:
+    """One row per change_id: its earliest delivery."""
+    order = [F.col("received_at").asc()] + [F.col(c).asc_nulls_last() for c in CHANGE_TIE_BREAK]
+    return first_per_key(changes, ["change_id"], order)
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change_id (its earliest delivery), with ``copies``.
 
@@ -37,32 +50,34 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     per_change = changes.groupBy("change_id").agg(
         F.count(F.lit(1)).alias("_deliveries"), F.min("received_at").alias("arrival")
     )
-    first = first_per_key(changes, ["change_id"], [F.col("received_at").asc()])
+    first = first_change_deliveries(changes)
     return first.join(per_change, "change_id").withColumn("copies", F.col("_deliveries") - 1).drop("_deliveries")
 
 
+def _change_struct() -> "F.Column":
+    return F.struct("seq", F.col("change_id").alias("cid"), "op", *IMAGE)
+
+
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert changes into an account table that keeps tombstones.
 
-    ``current`` has the account columns plus ``last_seq`` and ``deleted``.
-    Per account only the change with the highest seq matters, and only if
-    it is newer than ``last_seq``.  A D leaves a tombstone (``deleted``
-    true) holding its seq, so an older change arriving later cannot revive
-    the row.  Applying the same changes again, or in another order, gives
-    the same table.
+    ``current`` has the account columns plus ``last_seq``, ``deleted`` and
+    ``last_change`` (the applied change, null for snapshot rows).  Per
+    account the greatest change by (seq, change_id, content) wins, and only
+    if it is greater than the applied one.  A D leaves a tombstone holding
+    its change, so an older change arriving later cannot revive the row.
+    Taking a maximum is commutative and idempotent: applying the same
+    changes twice, in another order or split into batches gives the same
+    table, even when a redelivery differs from the first delivery.
     """
-    latest = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy("account_id")
-        .agg(F.max_by(F.struct("seq", "op", *IMAGE), F.col("seq")).alias("_c"))
-    )
+    latest = changes.groupBy("account_id").agg(F.max(_change_struct()).alias("_c"))
     cur = current.select(
         "account_id",
-        F.struct(*IMAGE, "created_at", "last_seq", "deleted").alias("_o"),
+        F.struct(*IMAGE, "created_at", "last_seq", "deleted", "last_change").alias("_o"),
     )
     joined = cur.join(latest, "account_id", "full")
     newer = F.col("_c").isNotNull() & (
-        F.col("_o").isNull() | F.col("_o.last_seq").isNull() | (F.col("_c.seq") > F.col("_o.last_seq"))
+        F.col("_o").isNull() | F.col("_o.last_change").isNull() | (F.col("_c") > F.col("_o.last_change"))
     )
     cols = [F.when(newer, F.col(f"_c.{c}")).otherwise(F.col(f"_o.{c}")).alias(c) for c in IMAGE]
     return joined.select(
@@ -71,14 +86,20 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("_o.created_at").alias("created_at"),
         F.when(newer, F.col("_c.seq")).otherwise(F.col("_o.last_seq")).alias("last_seq"),
         F.when(newer, F.col("_c.op") == "D").otherwise(F.coalesce(F.col("_o.deleted"), F.lit(False))).alias("deleted"),
+        F.when(newer, F.col("_c")).otherwise(F.col("_o.last_change")).alias("last_change"),
     )
 
 
 def snapshot_state(accounts: DataFrame) -> DataFrame:
-    """The snapshot as a merge state: no seq applied, nothing deleted."""
+    """The snapshot as a merge state: no change applied, nothing deleted."""
+    empty = F.lit(None).cast(
+        "struct<seq:bigint,cid:bigint,op:string,account_name:string,email:string,plan:string,"
+        "country:string,currency:string,parent_account_id:bigint,credit_limit:decimal(18,2),status:string>"
+    )
     return accounts.select(
         "account_id", *IMAGE, "created_at",
         F.lit(None).cast("bigint").alias("last_seq"), F.lit(False).alias("deleted"),
+        empty.alias("last_change"),
     )
 
 
@@ -90,10 +111,17 @@ def merge_account_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged.where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
 
 
-MERGE_ACCOUNT_CHANGES_SQL = """
+_FIRST_CHANGES_SQL = f"""
+SELECT * FROM account_changes
+QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY {CHANGE_ORDER_SQL}) = 1
+"""
+
+_MAX_CHANGE_ORDER_SQL = "seq DESC, change_id DESC, op DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in IMAGE)
+
+MERGE_ACCOUNT_CHANGES_SQL = f"""
 WITH c AS (
-  SELECT * FROM (SELECT DISTINCT ON (change_id) * FROM account_changes)
-  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) = 1
+  SELECT * FROM account_changes
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {_MAX_CHANGE_ORDER_SQL}) = 1
 )
 SELECT coalesce(c.account_id, a.account_id) AS account_id,
   CASE WHEN c.seq IS NULL THEN a.account_name ELSE c.account_name END AS account_name,
@@ -136,17 +164,18 @@ def account_versions(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     snap = accounts.select(
         "account_id",
         F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("bigint").alias("change_id"),
         F.lit("S").alias("op"),
         F.lit(SNAPSHOT_START).cast("timestamp").alias("changed_at"),
         *IMAGE,
     )
-    ch = changes.dropDuplicates(["change_id"]).select("account_id", "seq", "op", "changed_at", *IMAGE)
+    ch = first_change_deliveries(changes).select("account_id", "seq", "change_id", "op", "changed_at", *IMAGE)
     # Snapshot first, then changes by seq.  Only the account's own rows meet
     # in a window partition.
-    w = Window.partitionBy("account_id").orderBy(F.col("seq").asc_nulls_first())
+    w = Window.partitionBy("account_id").orderBy(F.col("seq").asc_nulls_first(), F.col("change_id").asc_nulls_first())
     steps = snap.unionByName(ch).withColumn("valid_to", F.lead("changed_at").over(w))
     opening = steps.where(F.col("op") != "D")
-    wv = Window.partitionBy("account_id").orderBy(F.col("seq").asc_nulls_first())
+    wv = Window.partitionBy("account_id").orderBy(F.col("seq").asc_nulls_first(), F.col("change_id").asc_nulls_first())
     return opening.select(
         "account_id",
         F.row_number().over(wv).cast("int").alias("version"),
@@ -164,17 +193,18 @@ def account_history(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-ACCOUNT_HISTORY_SQL = """
+ACCOUNT_HISTORY_SQL = f"""
 WITH steps AS (
-  SELECT account_id, NULL::BIGINT AS seq, 'S' AS op, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS changed_at,
+  SELECT account_id, NULL::BIGINT AS seq, NULL::BIGINT AS change_id, 'S' AS op,
+         TIMESTAMPTZ '2026-03-01 00:00:00+00' AS changed_at,
          plan, currency, status, country, credit_limit, parent_account_id FROM accounts
   UNION ALL
-  SELECT account_id, seq, op, changed_at, plan, currency, status, country, credit_limit, parent_account_id
-  FROM (SELECT DISTINCT ON (change_id) * FROM account_changes)
+  SELECT account_id, seq, change_id, op, changed_at, plan, currency, status, country, credit_limit, parent_account_id
+  FROM ({_FIRST_CHANGES_SQL})
 ), s AS (
-  SELECT *, lead(changed_at) OVER (PARTITION BY account_id ORDER BY seq NULLS FIRST) AS valid_to FROM steps
+  SELECT *, lead(changed_at) OVER (PARTITION BY account_id ORDER BY seq NULLS FIRST, change_id NULLS FIRST) AS valid_to FROM steps
 )
-SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY seq NULLS FIRST) AS INTEGER) AS version,
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY seq NULLS FIRST, change_id NULLS FIRST) AS INTEGER) AS version,
   changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current,
   plan, currency, status, country, credit_limit, parent_account_id
 FROM s WHERE op <> 'D'
@@ -246,11 +276,12 @@ def change_feed_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-CHANGE_FEED_AUDIT_SQL = """
-WITH d AS (
-  SELECT change_id, any_value(account_id) AS account_id, any_value(op) AS op, any_value(seq) AS seq,
-         count(*) - 1 AS copies, min(received_at) AS arrival
-  FROM account_changes GROUP BY change_id
+CHANGE_FEED_AUDIT_SQL = f"""
+WITH n AS (
+  SELECT change_id, count(*) - 1 AS copies, min(received_at) AS arrival FROM account_changes GROUP BY change_id
+), d AS (
+  SELECT f.change_id, f.account_id, f.op, f.seq, n.copies, n.arrival
+  FROM ({_FIRST_CHANGES_SQL}) f JOIN n USING (change_id)
 ), k AS (
   SELECT d.*,
     (EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = d.account_id)
