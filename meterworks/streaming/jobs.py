@@ -205,6 +205,8 @@ ALERT_STATE = "total decimal(38,6), alerted boolean"
 def _alert_fn(threshold):
     from decimal import Decimal
 
+    import numpy as np
+
     limit = Decimal(threshold)
 
     def fn(key, batches, state: GroupState):
@@ -212,24 +214,22 @@ def _alert_fn(threshold):
         if state.exists:
             total, alerted = state.get
             total = Decimal(total)
-        out = []
+        found = None
         for pdf in batches:
-            if alerted:
+            if alerted or pdf.empty:
                 continue
             pdf = pdf.sort_values(["ingested_at", "event_id"], kind="mergesort")
-            for eid, ing, q in zip(pdf["event_id"], pdf["ingested_at"], pdf["quantity"]):
-                total += Decimal(q)
-                if not alerted and total >= limit:
-                    alerted = True
-                    out.append((key[0], key[1], int(eid), ing, total))
-                    break
-            else:
-                continue
-        # Rows after the alert in the same batch still add to the total,
-        # but the total is no longer needed once the alert has fired.
+            # Exact running sums: Decimal objects, accumulated in one pass.
+            running = np.cumsum(np.concatenate([[total], pdf["quantity"].to_numpy(dtype=object)]))[1:]
+            hit = np.flatnonzero(running >= limit)
+            if hit.size:
+                i = int(hit[0])
+                alerted = True
+                found = (key[0], key[1], int(pdf["event_id"].iloc[i]), pdf["ingested_at"].iloc[i], running[i])
+            total = running[-1]
         state.update((total, alerted))
-        if out:
-            yield pd.DataFrame(out, columns=["account_id", "meter", "alert_event_id", "alert_ingested_at", "running_quantity"])
+        if found:
+            yield pd.DataFrame([found], columns=["account_id", "meter", "alert_event_id", "alert_ingested_at", "running_quantity"])
 
     return fn
 
