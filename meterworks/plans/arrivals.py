@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators.dedup import first_per_key
 from meterworks.operators.timeline import time_bucket
-from meterworks.plans.ingest import FIRST_ORDER_SQL, classify, delivery_order, first_deliveries
+from meterworks.plans.ingest import FIRST_ORDER_SQL, WIDE_COLUMNS, classify, delivery_order, first_deliveries
 from meterworks.plans.usage import customer_daily, with_month_to_date
 from meterworks.session import new_work_path, shared_dir
 from meterworks.sources.tables import read_table
@@ -42,8 +42,8 @@ def with_high_mark(raw: DataFrame, bucket_seconds: int = 10) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, base_dir: str, hours: int = 1) -> DataFrame:
     """First deliveries whose event time lags the arrival high-water mark by over ``hours``."""
-    raw = read_table(spark, base_dir, "meter_events")
-    marked = first_per_key(with_high_mark(raw), ["event_id"], delivery_order())
+    raw = read_table(spark, base_dir, "meter_events").drop(*WIDE_COLUMNS)
+    marked = first_per_key(with_high_mark(raw), ["event_id"], delivery_order(raw.columns))
     lag_us = F.unix_micros("high_mark") - F.unix_micros("event_time")
     return (
         marked.where(F.col("event_time").isNotNull() & (lag_us > hours * 3600 * 1_000_000))
@@ -114,7 +114,9 @@ def update_daily_usage(spark: SparkSession, base_dir: str, state: DailyUsageStat
     shared_dir(spark)
     run, lo = last_boundary(spark, state)
     run += 1
-    raw = read_table(spark, base_dir, "meter_events").where(F.col("ingested_at") <= F.lit(upto))
+    raw = read_table(spark, base_dir, "meter_events").drop(*WIDE_COLUMNS).where(
+        F.col("ingested_at") <= F.lit(upto)
+    )
     if lo is not None:
         raw = raw.where(F.col("ingested_at") > F.lit(lo))
     firsts = first_deliveries(raw)

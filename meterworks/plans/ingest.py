@@ -65,11 +65,18 @@ def canonical_meter(raw: str | Column) -> Column:
 # Tie-break among deliveries of one event with equal ingested_at.  Such rows
 # should be exact copies; when a feed breaks that, the row with known values
 # (nulls last), then the smallest values, wins, so the pick is repeatable.
-TIE_BREAK = ("event_time", "account_id", "meter", "quantity", "region", "source", "payload", "tags", "attrs")
+# Wide columns come last: rows tied on every narrow column agree on every
+# narrow output, so jobs that do not need the wide columns drop them before
+# the pick and never read or shuffle them.
+NARROW_TIE_BREAK = ("event_time", "account_id", "meter", "quantity", "region", "source")
+WIDE_COLUMNS = ("payload", "tags", "attrs")
+TIE_BREAK = NARROW_TIE_BREAK + WIDE_COLUMNS
 
 
-def delivery_order() -> list[Column]:
-    return [F.col("ingested_at").asc()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
+def delivery_order(columns: list[str] | None = None) -> list[Column]:
+    """Order of deliveries of one event, over the tie-break columns present."""
+    present = TIE_BREAK if columns is None else [c for c in TIE_BREAK if c in columns]
+    return [F.col("ingested_at").asc()] + [F.col(c).asc_nulls_last() for c in present]
 
 
 def delivery_rank_struct(*rest: str) -> Column:
@@ -82,7 +89,7 @@ def delivery_rank_struct(*rest: str) -> Column:
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``event_id``: the delivery with the earliest ``ingested_at``."""
-    return first_per_key(raw, ["event_id"], delivery_order())
+    return first_per_key(raw, ["event_id"], delivery_order(raw.columns))
 
 
 def classify(first: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -112,16 +119,22 @@ def classify(first: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def classified_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def classified_events(spark: SparkSession, base_dir: str, wide: bool = False) -> DataFrame:
+    """First deliveries with their rejection reason.
+
+    ``wide`` keeps attrs, tags and payload; without it they are never read.
+    """
     raw = read_table(spark, base_dir, "meter_events")
+    if not wide:
+        raw = raw.drop(*WIDE_COLUMNS)
     accounts = read_table(spark, base_dir, "accounts")
     return classify(first_deliveries(raw), accounts)
 
 
-def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid first deliveries, all columns (attrs, tags, payload included)."""
+def clean_events(spark: SparkSession, base_dir: str, wide: bool = False) -> DataFrame:
+    """Valid first deliveries; ``wide`` adds attrs, tags and payload."""
     return (
-        classified_events(spark, base_dir)
+        classified_events(spark, base_dir, wide)
         .where(F.col("reason").isNull())
         .drop("reason", "raw_meter")
     )
@@ -154,7 +167,7 @@ def write_ingest(spark: SparkSession, base_dir: str, clean_path: str, quarantine
     input leaves the same tables.  The clean table keeps attrs, tags and
     payload of the surviving delivery.
     """
-    classified = classified_events(spark, base_dir)
+    classified = classified_events(spark, base_dir, wide=True)
     clean = classified.where(F.col("reason").isNull()).drop("reason", "raw_meter")
     write_table(
         clean.select(*CLEAN_COLUMNS, "attrs", "tags", "payload"),

@@ -17,6 +17,7 @@ from meterworks.operators.quantiles import exact_percentiles
 from meterworks.plans.ingest import (
     FIRST_ORDER_SQL,
     KNOWN_METERS,
+    WIDE_COLUMNS,
     canonical_meter,
     clean_events,
     first_deliveries,
@@ -221,7 +222,7 @@ FROM clean GROUP BY account_id
 
 def tag_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct accounts per normalised client tag."""
-    ev = clean_events(spark, base_dir)
+    ev = clean_events(spark, base_dir, wide=True)
     tags = F.array_distinct(F.filter(F.transform("tags", lambda t: norm_lower(t)), lambda t: t != ""))
     return (
         ev.select("account_id", F.explode(tags).alias("tag"))
@@ -242,7 +243,7 @@ GROUP BY tag
 
 def client_version_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of clean events per client and major client version."""
-    ev = clean_events(spark, base_dir)
+    ev = clean_events(spark, base_dir, wide=True)
     digits = F.regexp_extract(F.col("attrs.client_version"), r"^(\d+)", 1)
     major = F.when(digits != "", digits.cast("decimal(38,0)").cast("int"))
     grouped = ev.groupBy(F.col("attrs.client").alias("client"), major.alias("major")).agg(
@@ -298,7 +299,8 @@ SELECT raw_meter, canonical, coalesce(raw_meter = canonical, false) AS is_canoni
 
 def ingest_lag_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery delay per source and ingest day, from first deliveries."""
-    first = first_deliveries(read_table(spark, base_dir, "meter_events")).where(
+    raw = read_table(spark, base_dir, "meter_events").drop(*WIDE_COLUMNS)
+    first = first_deliveries(raw).where(
         F.col("event_time").isNotNull()
     )
     lag_us = F.unix_micros("ingested_at") - F.unix_micros("event_time")

@@ -117,7 +117,7 @@ def test_identity_groups_law_and_links(spark):
 def test_split_trace_frames_brute_force(spark):
     base = data_dir(SF)
     got = sorted(tuple(r) for r in payloads.split_trace_frames(spark, base).collect())
-    clean_ids = {r["event_id"]: r["payload"] for r in payloads.clean_events(spark, base).select("event_id", "payload").collect()}
+    clean_ids = {r["event_id"]: r["payload"] for r in payloads.clean_events(spark, base, wide=True).select("event_id", "payload").collect()}
     want = []
     for eid, p in clean_ids.items():
         try:
