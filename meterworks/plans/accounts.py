@@ -9,7 +9,7 @@ changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.mask import email_key, masked_email
@@ -54,7 +54,7 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return first.join(per_change, "change_id").withColumn("copies", F.col("_deliveries") - 1).drop("_deliveries")
 
 
-def _change_struct() -> "F.Column":
+def _change_struct() -> Column:
     return F.struct("seq", F.col("change_id").alias("cid"), "op", *IMAGE)
 
 
@@ -376,3 +376,14 @@ def mask_account_emails(spark: SparkSession, base_dir: str) -> DataFrame:
         "plan",
         "country",
     )
+
+
+MASK_ACCOUNT_EMAILS_SQL = """
+WITH a AS (
+  SELECT *, lower(trim(email, ' ' || chr(9) || chr(10) || chr(13))) AS e FROM accounts
+)
+SELECT account_id, nfc_normalize(trim(account_name, ' ' || chr(9) || chr(10) || chr(13))) AS account_name,
+  CASE WHEN e IS NOT NULL THEN left(split_part(e, '@', 1), 1) || '***@' || split_part(e, '@', -1) END AS masked_email,
+  sha256(e) AS email_key, plan, country
+FROM a
+"""

@@ -59,6 +59,10 @@ CASES = [
     (accounts.account_tree_usage, accounts.ACCOUNT_TREE_USAGE_SQL),
     (payloads.payload_fields, payloads.PAYLOAD_FIELDS_SQL),
     (payloads.error_rate_by_path, payloads.ERROR_RATE_BY_PATH_SQL),
+    (payloads.split_trace_frames, payloads.SPLIT_TRACE_FRAMES_SQL),
+    (payloads.event_props_values, payloads.EVENT_PROPS_VALUES_SQL),
+    (payloads.label_centroids, payloads.LABEL_CENTROIDS_SQL),
+    (accounts.mask_account_emails, accounts.MASK_ACCOUNT_EMAILS_SQL),
     (arrivals.stream_late_arrivals, arrivals.STREAM_LATE_ARRIVALS_SQL),
     (arrivals.incremental_daily_usage, usage.DAILY_USAGE_REPORT_SQL),
     (jobs.stream_dedup_events, jobs.STREAM_DEDUP_EVENTS_SQL),
