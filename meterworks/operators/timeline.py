@@ -124,27 +124,32 @@ def band_counts(
 ) -> DataFrame:
     """Per row, count the rows of the same key with time within +-``seconds``.
 
-    The row itself is included.  No pairs are formed: each row adds two
-    probe rows at t - seconds and t + seconds to the key's timeline, and a
-    running count of real rows read at each probe gives the number of rows
-    up to the probe.  The probe at t + s is ordered after real rows at the
-    same instant (bound included), the one at t - s before them (excluded
-    from the rows below the band).
+    Returns ``keys``, ``time_col``, ``id_col`` and ``out_col``; the row
+    itself is counted.  No pairs are formed: each row becomes three timeline
+    entries in one pass, itself (weight 1) and two probes (weight 0) at
+    t - seconds and t + seconds.  A running count of real rows read at a
+    probe gives the number of rows up to it.  The probe at t + s sorts after
+    real rows at the same instant (bound included), the one at t - s before
+    them (so rows at exactly t - s stay inside the band).  ``id_col`` must
+    be unique.
     """
     k = list(keys)
-    base = df.select(*k, time_col, id_col)
     span = F.expr(f"INTERVAL {int(seconds)} SECONDS")
-    rows = base.select(*k, F.col(time_col).alias("_t"), F.lit(0).alias("_kind"), id_col, F.lit(1).alias("_w"))
-    hi = base.select(*k, (F.col(time_col) + span).alias("_t"), F.lit(1).alias("_kind"), id_col, F.lit(0).alias("_w"))
-    lo = base.select(*k, (F.col(time_col) - span).alias("_t"), F.lit(-1).alias("_kind"), id_col, F.lit(0).alias("_w"))
-    timeline = rows.unionByName(hi).unionByName(lo)
+    t = F.col(time_col)
+    entries = F.array(
+        F.struct(t.alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_w")),
+        F.struct((t + span).alias("_t"), F.lit(1).alias("_kind"), F.lit(0).alias("_w")),
+        F.struct((t - span).alias("_t"), F.lit(-1).alias("_kind"), F.lit(0).alias("_w")),
+    )
+    timeline = df.select(*k, time_col, id_col, F.explode(entries).alias("_e")).select(
+        *k, time_col, id_col, "_e._t", "_e._kind", "_e._w"
+    )
     counted = running_total(
         timeline, k, "_t", ["_kind", id_col], "_w", total_name="_upto", bucket_seconds=bucket_seconds
-    ).where(F.col("_kind") != 0)
-    probes = counted.groupBy(id_col).agg(
-        F.max(F.when(F.col("_kind") == 1, F.col("_upto"))).alias("_hi"),
-        F.max(F.when(F.col("_kind") == -1, F.col("_upto"))).alias("_lo"),
     )
-    return df.join(probes, id_col).withColumn(
-        out_col, (F.coalesce("_hi", F.lit(0)) - F.coalesce("_lo", F.lit(0))).cast("bigint")
-    ).drop("_hi", "_lo")
+    return counted.groupBy(*k, time_col, id_col).agg(
+        (
+            F.coalesce(F.max(F.when(F.col("_kind") == 1, F.col("_upto"))), F.lit(0))
+            - F.coalesce(F.max(F.when(F.col("_kind") == -1, F.col("_upto"))), F.lit(0))
+        ).cast("bigint").alias(out_col)
+    )
