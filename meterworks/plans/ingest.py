@@ -80,9 +80,13 @@ def delivery_order(columns: list[str] | None = None) -> list[Column]:
 
 
 def delivery_rank_struct(*rest: str) -> Column:
-    """A struct whose minimum is the first delivery in ``delivery_order``."""
+    """A struct whose minimum is the first delivery in ``delivery_order``.
+
+    ``rest`` names the columns to carry; tie-break columns among them order
+    the struct.
+    """
     fields = [F.col("ingested_at")]
-    for c in TIE_BREAK:
+    for c in [c for c in TIE_BREAK if c in rest]:
         fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
     return F.struct(*fields, *[F.col(c) for c in rest if c not in TIE_BREAK])
 

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterworks.functions.text import norm_upper
 from meterworks.plans.accounts import ACCOUNT_COLUMNS, apply_changes, snapshot_state
+from meterworks.operators.timeline import running_total
 from meterworks.plans.ingest import FIRST_ORDER_SQL, with_clean
 from meterworks.session import new_work_path
 from meterworks.sources.tables import read_table, stream_table
@@ -198,65 +197,86 @@ def stream_enrich_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-ALERT_SCHEMA = "account_id bigint, meter string, alert_event_id bigint, alert_ingested_at timestamp, running_quantity decimal(38,6)"
-ALERT_STATE = "total decimal(38,6), alerted boolean"
-
-
-def _alert_fn(threshold):
-    from decimal import Decimal
-
-    import numpy as np
-
-    limit = Decimal(threshold)
-
-    def fn(key, batches, state: GroupState):
-        total, alerted = (Decimal(0), False)
-        if state.exists:
-            total, alerted = state.get
-            total = Decimal(total)
-        found = None
-        for pdf in batches:
-            if alerted or pdf.empty:
-                continue
-            pdf = pdf.sort_values(["ingested_at", "event_id"], kind="mergesort")
-            # Exact running sums: Decimal objects, accumulated in one pass.
-            running = np.cumsum(np.concatenate([[total], pdf["quantity"].to_numpy(dtype=object)]))[1:]
-            hit = np.flatnonzero(running >= limit)
-            if hit.size:
-                i = int(hit[0])
-                alerted = True
-                found = (key[0], key[1], int(pdf["event_id"].iloc[i]), pdf["ingested_at"].iloc[i], running[i])
-            total = running[-1]
-        state.update((total, alerted))
-        if found:
-            yield pd.DataFrame([found], columns=["account_id", "meter", "alert_event_id", "alert_ingested_at", "running_quantity"])
-
-    return fn
+ALERT_SCHEMA = (
+    "account_id bigint, meter string, alert_event_id bigint, alert_ingested_at timestamp, "
+    "running_quantity decimal(38,6)"
+)
+ALERT_STATE_SCHEMA = "account_id bigint, meter string, total decimal(38,6), alerted boolean"
 
 
-def stream_quantity_alerts(spark: SparkSession, base_dir: str, threshold: int = 100000) -> DataFrame:
-    """First event at which an account's running usage of a meter reaches ``threshold``.
+def quantity_alerts_job(spark: SparkSession, base_dir: str, work_dir: str, threshold: int = 100000) -> str:
+    """Alert once per (account, meter) when its running quantity reaches ``threshold``.
 
-    Per (account, meter) the state keeps the running total and whether the
-    alert fired; events are taken in arrival order within each batch, and
-    batches arrive in arrival order.  Each alert is appended once.
+    Per micro-batch: the batch's events are ordered per (account, meter) by
+    arrival (ingested_at, then event_id) with the bucketed running total, so
+    the hot account is spread over many tasks; the totals carried from
+    earlier batches come from state version ``n - 1``.  The batch writes its
+    alerts under ``alerts/batch_id=<n>`` and then state version ``n``; a
+    replayed batch whose state version exists is skipped, and one stopped
+    before it recomputes the same alerts from version ``n - 1``.
     """
-    work = _work(spark, "alerts")
-    sink = first_delivery_stage(spark, base_dir, work)
+    sink = first_delivery_stage(spark, base_dir, work_dir)
     ev = valid_stream(spark, base_dir, stream_first_deliveries(spark, sink)).select(
         "account_id", "meter", "event_id", "ingested_at", "quantity"
     )
-    alerts = ev.groupBy("account_id", "meter").applyInPandasWithState(
-        _alert_fn(threshold), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    out = os.path.join(work, "alerts")
+    state_dir = os.path.join(work_dir, "alert_state")
+    alerts_dir = os.path.join(work_dir, "alerts")
+    keys = ["account_id", "meter"]
+    limit = F.lit(threshold).cast("decimal(38,6)")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        target = os.path.join(state_dir, f"v={batch_id}")
+        if path_exists(spark, target):
+            return
+        prev_path = os.path.join(state_dir, f"v={batch_id - 1}")
+        prior = (
+            spark.read.parquet(prev_path)
+            if path_exists(spark, prev_path)
+            else spark.createDataFrame([], ALERT_STATE_SCHEMA)
+        )
+        rows = batch.join(prior, keys, "left").where(~F.coalesce(F.col("alerted"), F.lit(False)))
+        run = running_total(
+            rows, keys, "ingested_at", ["event_id"], "quantity", total_name="_in_batch"
+        ).withColumn("_running", (F.coalesce(F.col("total"), F.lit(0)) + F.col("_in_batch")).cast(QTY))
+        first_hit = (
+            run.where(F.col("_running") >= limit)
+            .groupBy(*keys)
+            .agg(F.min(F.struct("ingested_at", "event_id", "_running")).alias("_a"))
+            .select(
+                *keys,
+                F.col("_a.event_id").alias("alert_event_id"),
+                F.col("_a.ingested_at").alias("alert_ingested_at"),
+                F.col("_a._running").alias("running_quantity"),
+            )
+        ).checkpoint()
+        first_hit.write.mode("overwrite").parquet(os.path.join(alerts_dir, f"batch_id={batch_id}"))
+        sums = batch.groupBy(*keys).agg(F.sum("quantity").alias("_b"))
+        fired = first_hit.select(*keys, F.lit(True).alias("_fired"))
+        new_state = (
+            prior.join(sums, keys, "full")
+            .join(fired, keys, "left")
+            .select(
+                *keys,
+                (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_b"), F.lit(0))).cast(QTY).alias("total"),
+                (F.coalesce(F.col("alerted"), F.lit(False)) | F.coalesce(F.col("_fired"), F.lit(False))).alias("alerted"),
+            )
+        )
+        new_state.write.mode("overwrite").parquet(target)
+
     writer = (
-        alerts.writeStream.outputMode("append").format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(work, "chk_alerts"))
+        ev.writeStream.option("checkpointLocation", os.path.join(work_dir, "chk_alerts"))
+        .foreachBatch(apply_batch)
     )
-    run_available(writer, "alerts")
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    run_available(writer, "quantity_alerts")
+    return alerts_dir
+
+
+def stream_quantity_alerts(spark: SparkSession, base_dir: str, threshold: int = 100000) -> DataFrame:
+    """First event at which an account's running usage of a meter reaches ``threshold``."""
+    out = quantity_alerts_job(spark, base_dir, _work(spark, "alerts"), threshold)
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(out).drop("batch_id")
 
 
 # -- change feed --------------------------------------------------------------

@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.text import norm_lower
 from meterworks.plans.ingest import KNOWN_METERS, delivery_rank_struct
-from meterworks.sources.schemas import METER_EVENTS
 from meterworks.sources.tables import read_table, stream_table
 
+# The stream jobs use only narrow columns; attrs, tags and payload are never
+# read, kept in state or shuffled.
 FIRST_COLUMNS = [
-    "event_id", "account_id", "meter", "quantity", "event_time", "ingested_at",
-    "region", "source", "attrs", "tags", "payload",
+    "event_id", "account_id", "meter", "quantity", "event_time", "ingested_at", "region", "source",
 ]
-FIRST_SCHEMA = METER_EVENTS + ", batch_id bigint"
+FIRST_SCHEMA = (
+    "event_id bigint, account_id bigint, meter string, quantity decimal(18,6), "
+    "event_time timestamp, ingested_at timestamp, region string, source string, batch_id bigint"
+)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,7 +60,7 @@ def run_available(query_writer, name: str) -> None:
 def first_delivery_stage(spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 1) -> str:
     """Run stage 1 until the input is consumed; return the sink folder."""
     sink = os.path.join(work_dir, "first_deliveries")
-    raw = stream_table(spark, base_dir, "meter_events", max_files_per_trigger=max_files)
+    raw = stream_table(spark, base_dir, "meter_events", max_files_per_trigger=max_files).select(*FIRST_COLUMNS)
     # current_timestamp() is the micro-batch time, fixed per batch and kept
     # in the offset log, so a replayed batch sees the same value.
     firsts = (

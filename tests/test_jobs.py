@@ -173,3 +173,20 @@ def test_change_feed_stream_restart(spark, scratch):
     state = jobs.change_feed_merge_job(spark, base, work)
     got = jobs.latest_accounts(spark, state).collect()
     assert_same_rows(got, accounts.merge_account_changes(spark, data_dir(SF)).collect())
+
+
+def test_alert_stream_restart_fires_each_alert_once(spark, scratch, duck_factory):
+    # The real feed, cut in three by arrival time; each part arrives after a stop.
+    base = os.path.join(scratch, "in")
+    feed = os.path.join(base, "meter_events.parquet")
+    os.makedirs(feed)
+    shutil.copy(os.path.join(data_dir("sf0.01"), "accounts.parquet"), base)
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), "meter_events.parquet"))
+    cuts = [0, table.num_rows // 3, 2 * table.num_rows // 3, table.num_rows]
+    work = os.path.join(scratch, "work")
+    for i in range(3):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(feed, f"part-{i}.parquet"))
+        out = jobs.quantity_alerts_job(spark, base, work)
+    got = spark.read.parquet(out).drop("batch_id").collect()
+    want = duck_factory(data_dir("sf0.01")).execute(jobs.STREAM_QUANTITY_ALERTS_SQL).fetchall()
+    assert_same_rows(got, want)
