@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterworks.operators.ranking import descending_ranks
 from meterworks.functions.money import as_price, discounted, charged, exact_sum, mean_as_double
 from meterworks.sources.tables import read_table
 
@@ -410,19 +411,19 @@ def rank_customers_in_nation(spark: SparkSession, base_dir: str) -> DataFrame:
     base = (
         spend.join(customer.select("c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"))
         .join(nation.select("n_nationkey", "n_name"), F.col("c_nationkey") == F.col("n_nationkey"), "left")
+        .select("n_name", "c_custkey", "c_nationkey", "spend")
     )
-    # One nation is one window partition; nations number in the tens and
-    # hold only the per-customer totals, so each partition stays small.
-    w = Window.partitionBy("c_nationkey").orderBy(F.col("spend").desc())
-    n = F.count(F.lit(1)).over(Window.partitionBy("c_nationkey"))
-    rnk = F.rank().over(w)
-    return base.select(
+    # A nation holds a large share of all customers, so ranks are computed
+    # by value slices rather than one sorted window per nation.
+    ranked = descending_ranks(base, ["c_nationkey"], "spend", size_col="_n")
+    n = F.col("_n")
+    return ranked.select(
         "n_name",
         "c_custkey",
         "spend",
-        rnk.cast("int").alias("rnk"),
-        F.dense_rank().over(w).cast("int").alias("dense_rnk"),
-        F.when(n > 1, (rnk - 1).cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0)).alias("pct"),
+        "rnk",
+        "dense_rnk",
+        F.when(n > 1, (F.col("rnk") - 1).cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0)).alias("pct"),
     )
 
 

@@ -141,3 +141,27 @@ def test_parent_chains_stop_at_missing_parent_and_cycles(spark):
         1: [1], 2: [2, 1], 3: [3, 2, 1], 4: [4],
         5: [5, 6, 7], 6: [6, 7, 5], 7: [7, 5, 6], 8: [8],
     }
+
+
+def test_descending_ranks_match_sorted_ranks(spark):
+    from meterworks.operators.ranking import descending_ranks
+
+    rnd = random.Random(4)
+    rows = []
+    for i in range(600):
+        group = rnd.choice([1, 1, 1, 2, None])
+        value = None if rnd.random() < 0.05 else Decimal(rnd.randint(0, 40))
+        rows.append((i, group, value))
+    df = spark.createDataFrame(rows, "id bigint, g int, v decimal(18,2)").repartition(5)
+    got = {r["id"]: (r["rnk"], r["dense_rnk"], r["group_rows"]) for r in descending_ranks(df, ["g"], "v", buckets=6).collect()}
+    assert len(got) == len(rows)
+    for i, g, v in rows:
+        mine = [r[2] for r in rows if r[1] == g]
+        non_null = [x for x in mine if x is not None]
+        if v is None:
+            rank = 1 + len(non_null)
+            dense = 1 + len(set(non_null))
+        else:
+            rank = 1 + sum(1 for x in non_null if x > v)
+            dense = 1 + len({x for x in non_null if x > v})
+        assert got[i] == (rank, dense, len(mine))
