@@ -53,7 +53,7 @@ _PRICED_SQL = """
   SELECT *, lead(effective_from) OVER (PARTITION BY meter, plan, currency ORDER BY effective_from) AS valid_to FROM p
 ), priced AS (
   SELECT c.*, a.plan, a.currency, iv.price_id, iv.effective_from, iv.unit_price,
-         c.quantity * iv.unit_price AS amount
+         CAST(c.quantity AS DECIMAL(38,6)) * iv.unit_price AS amount
   FROM clean c JOIN accounts a ON c.account_id = a.account_id
   LEFT JOIN iv ON iv.meter = c.meter AND iv.plan = a.plan AND iv.currency = a.currency
     AND iv.effective_from <= c.event_time AND (iv.valid_to IS NULL OR c.event_time < iv.valid_to)
@@ -258,3 +258,67 @@ SELECT a.outage_id AS first_id, b.outage_id AS second_id, a.r AS region,
 FROM o a JOIN o b ON a.r = b.r AND a.outage_id < b.outage_id
  AND (b.ended_at IS NULL OR a.started_at < b.ended_at) AND (a.ended_at IS NULL OR b.started_at < a.ended_at)
 """
+
+
+def credit_limit_breaches(spark: SparkSession, base_dir: str, month: tuple[str, str] = MARCH_2026) -> DataFrame:
+    """Accounts whose month-to-date billed amount passes their credit limit.
+
+    Events are priced as in the invoice lines (unpriced events add nothing).
+    Per account the exact amount is summed per event day and accumulated
+    over the month; the breach day is the first day on which the running
+    amount is above ``credit_limit``.  Accounts without a credit limit are
+    never in breach.  One row per account in breach: the limit, the breach
+    day, the running amount on that day and the month's total amount, the
+    amounts rounded half away from zero to cents.  The per-account window
+    holds at most one row per day of the month.
+    """
+    lo, hi = month
+    ev = events_with_plan(spark, base_dir).where(
+        (F.col("event_time") >= F.lit(lo).cast("timestamp")) & (F.col("event_time") < F.lit(hi).cast("timestamp"))
+    )
+    daily = (
+        priced_events(spark, base_dir, ev)
+        .where(F.col("amount").isNotNull())
+        .groupBy("account_id", "currency", "event_date")
+        .agg(F.sum("amount").alias("_day"))
+    )
+    limits = read_table(spark, base_dir, "accounts").where(F.col("credit_limit").isNotNull()).select(
+        "account_id", "credit_limit"
+    )
+    w = Window.partitionBy("account_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.join(limits, "account_id").withColumn("_mtd", F.sum("_day").over(w)).withColumn(
+        "_total", F.sum("_day").over(Window.partitionBy("account_id"))
+    )
+    first = (
+        running.where(F.col("_mtd") > F.col("credit_limit"))
+        .groupBy("account_id", "currency", "credit_limit")
+        .agg(F.min(F.struct("event_date", "_mtd", "_total")).alias("_b"))
+    )
+    return first.select(
+        "account_id",
+        "currency",
+        "credit_limit",
+        F.col("_b.event_date").alias("breach_date"),
+        F.round(F.col("_b._mtd"), 2).cast("decimal(38,2)").alias("amount_at_breach"),
+        F.round(F.col("_b._total"), 2).cast("decimal(38,2)").alias("month_amount"),
+    )
+
+
+CREDIT_LIMIT_BREACHES_SQL = with_clean(_PRICED_SQL + """
+, daily AS (
+  SELECT account_id, currency, event_date, sum(amount) AS day_amount FROM priced
+  WHERE amount IS NOT NULL
+    AND event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  GROUP BY ALL
+), run AS (
+  SELECT d.*, a.credit_limit,
+    sum(day_amount) OVER (PARTITION BY d.account_id ORDER BY event_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mtd,
+    sum(day_amount) OVER (PARTITION BY d.account_id) AS total
+  FROM daily d JOIN accounts a ON a.account_id = d.account_id
+  WHERE a.credit_limit IS NOT NULL
+)
+SELECT account_id, currency, credit_limit, event_date AS breach_date,
+  CAST(round(mtd, 2) AS DECIMAL(38,2)) AS amount_at_breach, CAST(round(total, 2) AS DECIMAL(38,2)) AS month_amount
+FROM run WHERE mtd > credit_limit
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY event_date) = 1
+""")
