@@ -38,8 +38,18 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if not is_single_file(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
         os.path.dirname(path) or "."
     )
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is one Parquet file rather than a folder of parts.
+
+    Uses Spark's own file listing, so it works on any file system Spark
+    reads (local, HDFS, object stores).
+    """
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path.rstrip("/")))

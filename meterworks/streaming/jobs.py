@@ -313,9 +313,14 @@ def change_feed_merge_job(spark: SparkSession, base_dir: str, work_dir: str, max
 
 
 def latest_accounts(spark: SparkSession, state_dir: str) -> DataFrame:
-    versions = [int(d.split("=", 1)[1]) for d in os.listdir(state_dir) if d.startswith("v=")]
-    latest = os.path.join(state_dir, f"v={max(versions)}")
-    return spark.read.parquet(latest).where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
+    """The live accounts of the newest state version.
+
+    Versions are partition folders ``v=<n>``; Spark's partition discovery
+    lists them on any file system, and the filter prunes to one version.
+    """
+    versions = spark.read.parquet(state_dir)
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.where(F.col("v") == newest).where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
 
 
 def stream_change_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
