@@ -24,7 +24,8 @@ def build_session(
     """Return a session configured for these jobs.
 
     UTC session time so calendar dates are UTC dates, adaptive query
-    execution for runtime coalescing and skew splitting, and no web UI.
+    execution for runtime coalescing and skew splitting, RocksDB streaming
+    state, and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +38,13 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (first deliveries, open windows, sessions) grows
+        # with the feed; RocksDB keeps it off the JVM heap and checkpoints
+        # only the changes of each micro-batch.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
