@@ -387,3 +387,28 @@ SELECT account_id, nfc_normalize(trim(account_name, ' ' || chr(9) || chr(10) ||
   sha256(e) AS email_key, plan, country
 FROM a
 """
+
+
+BILL_USAGE_BY_PLAN_VERSION_SQL = with_clean(", h AS (" + ACCOUNT_HISTORY_SQL + """)
+, ev AS (
+  SELECT c.event_id, c.account_id, c.meter, c.quantity, c.event_time, h.plan, h.currency
+  FROM clean c LEFT JOIN h ON h.account_id = c.account_id AND h.valid_from <= c.event_time
+   AND (h.valid_to IS NULL OR c.event_time < h.valid_to)
+  WHERE c.event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND c.event_time < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY c.event_id ORDER BY h.version DESC NULLS LAST) = 1
+), p AS (
+  SELECT * FROM price_book
+  QUALIFY row_number() OVER (PARTITION BY meter, plan, currency, effective_from ORDER BY price_id DESC) = 1
+), iv AS (
+  SELECT *, lead(effective_from) OVER (PARTITION BY meter, plan, currency ORDER BY effective_from) AS valid_to FROM p
+), priced AS (
+  SELECT ev.*, iv.price_id, CAST(ev.quantity AS DECIMAL(38,6)) * iv.unit_price AS amount
+  FROM ev LEFT JOIN iv ON iv.meter = ev.meter AND iv.plan = ev.plan AND iv.currency = ev.currency
+   AND iv.effective_from <= ev.event_time AND (iv.valid_to IS NULL OR ev.event_time < iv.valid_to)
+)
+SELECT account_id, meter, plan, currency, count(*) AS events,
+  CAST(sum(quantity) AS DECIMAL(38,6)) AS quantity,
+  CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS amount,
+  count(*) FILTER (WHERE price_id IS NULL) AS unpriced_events
+FROM priced GROUP BY account_id, meter, plan, currency
+""")

@@ -322,3 +322,38 @@ SELECT account_id, currency, credit_limit, event_date AS breach_date,
 FROM run WHERE mtd > credit_limit
 QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY event_date) = 1
 """)
+
+
+def bill_usage_by_plan_version(
+    spark: SparkSession, base_dir: str, month: tuple[str, str] = MARCH_2026
+) -> DataFrame:
+    """Invoice lines priced with the plan and currency in force at each event.
+
+    Like the monthly invoice lines, but an event's plan and currency come
+    from the account's type-2 history at its event time (the highest
+    version covering the instant), so a plan change mid-month splits the
+    account's usage into one line per plan and currency.  Events with no
+    version in force (before the first one, or after a delete) form lines
+    with null plan and currency and count as unpriced.
+    """
+    from meterworks.plans.accounts import account_history
+
+    lo, hi = month
+    ev = clean_events(spark, base_dir).where(
+        (F.col("event_time") >= F.lit(lo).cast("timestamp")) & (F.col("event_time") < F.lit(hi).cast("timestamp"))
+    ).select("event_id", "account_id", "meter", "quantity", "event_time")
+    versions = account_history(spark, base_dir).select(
+        "account_id", "version", "valid_from", "valid_to", "plan", "currency"
+    )
+    hit = asof_join(ev, versions, ["account_id"], "event_time", "valid_from")
+    # Versions may overlap when commit times go backwards; the highest wins.
+    in_force = hit.groupBy("event_id", "account_id", "meter", "quantity", "event_time").agg(
+        F.max_by(F.struct("plan", "currency"), F.col("version")).alias("_v")
+    ).select("event_id", "account_id", "meter", "quantity", "event_time", "_v.plan", "_v.currency")
+    priced = priced_events(spark, base_dir, in_force)
+    return priced.groupBy("account_id", "meter", "plan", "currency").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("quantity").cast("decimal(38,6)").alias("quantity"),
+        F.round(F.sum("amount"), 2).cast("decimal(38,2)").alias("amount"),
+        F.count(F.when(F.col("price_id").isNull(), 1)).alias("unpriced_events"),
+    )

@@ -53,6 +53,7 @@ CASES = [
     (billing.outage_affected_usage, billing.OUTAGE_AFFECTED_USAGE_SQL),
     (billing.outage_overlaps, billing.OUTAGE_OVERLAPS_SQL),
     (billing.credit_limit_breaches, billing.CREDIT_LIMIT_BREACHES_SQL),
+    (billing.bill_usage_by_plan_version, accounts.BILL_USAGE_BY_PLAN_VERSION_SQL),
     (accounts.merge_account_changes, accounts.MERGE_ACCOUNT_CHANGES_SQL),
     (accounts.account_history, accounts.ACCOUNT_HISTORY_SQL),
     (accounts.asof_event_plan, accounts.ASOF_EVENT_PLAN_SQL),
