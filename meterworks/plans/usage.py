@@ -364,10 +364,26 @@ GROUP BY account_id
 
 
 def redundant_event_copies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Surplus exact copies in the raw feed: k - 1 per row repeated k times."""
+    """Surplus exact copies in the raw feed: k - 1 per row repeated k times.
+
+    Grouping the feed by every column would shuffle every full row.  A first
+    pass groups only (event_id, ingested_at, hash of the whole row), 24
+    bytes per row with map-side partial counts, to find candidate copies;
+    equal rows always share a hash.  Only candidate rows, a few percent of
+    the feed, are then grouped by every column, which also separates rows
+    that merely collide on the hash.
+    """
     raw = read_table(spark, base_dir, "meter_events")
+    keyed = raw.withColumn("_h", F.xxhash64(*raw.columns))
+    candidates = (
+        keyed.groupBy("event_id", "ingested_at", "_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("event_id", "ingested_at", "_h")
+    )
     return (
-        raw.groupBy(*raw.columns)
+        keyed.join(candidates, ["event_id", "ingested_at", "_h"], "left_semi")
+        .groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("_k"))
         .where(F.col("_k") > 1)
         .select("event_id", "ingested_at", (F.col("_k") - 1).alias("extra_copies"))
