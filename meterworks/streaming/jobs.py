@@ -148,15 +148,19 @@ def stream_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
-def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+SESSION_COLUMNS = ["account_id", "session_start", "session_end", "events", "quantity"]
+
+
+def sessions_job(spark: SparkSession, base_dir: str, work_dir: str, gap: str = "30 minutes") -> str:
     """Usage sessions per account: runs of events less than ``gap`` apart.
 
-    Session windows merge when a late row bridges two sessions; complete
-    mode rewrites the session table each batch so merged sessions replace
-    the ones they absorbed.
+    Session windows merge when a late row bridges two sessions.  Spark runs
+    session-window aggregations only in append mode (behind a watermark,
+    which would drop late rows) or complete mode; complete mode rewrites the
+    session table each micro-batch so merged sessions replace the ones they
+    absorbed.
     """
-    work = _work(spark, "sessions")
-    sink = first_delivery_stage(spark, base_dir, work)
+    sink = first_delivery_stage(spark, base_dir, work_dir)
     ev = valid_stream(spark, base_dir, stream_first_deliveries(spark, sink))
     agg = ev.groupBy("account_id", F.session_window("event_time", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("quantity").cast(QTY).alias("quantity")
@@ -164,14 +168,23 @@ def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes")
         "account_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
         "events", "quantity",
     )
-    out = os.path.join(work, "sessions")
+    out = os.path.join(work_dir, "sessions")
     writer = (
         agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", os.path.join(work, "chk_sessions"))
+        .option("checkpointLocation", os.path.join(work_dir, "chk_sessions"))
         .foreachBatch(lambda b, _: b.write.mode("overwrite").parquet(out))
     )
     run_available(writer, "sessions")
-    return spark.read.parquet(out)
+    return out
+
+
+def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*SESSION_COLUMNS)
+
+
+def stream_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage sessions per account from the feed read as a stream."""
+    return read_sessions(spark, sessions_job(spark, base_dir, _work(spark, "sessions")))
 
 
 # -- enrichment and alerts ----------------------------------------------------

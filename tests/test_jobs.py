@@ -190,3 +190,23 @@ def test_alert_stream_restart_fires_each_alert_once(spark, scratch, duck_factory
     got = spark.read.parquet(out).drop("batch_id").collect()
     want = duck_factory(data_dir("sf0.01")).execute(jobs.STREAM_QUANTITY_ALERTS_SQL).fetchall()
     assert_same_rows(got, want)
+
+
+def test_session_stream_merges_sessions_across_restarts(spark, scratch, duck_factory):
+    # The odd feed in four arrival-time parts (the file itself is not in
+    # arrival order); late rows in later parts extend or merge sessions
+    # written by earlier runs.
+    base = os.path.join(scratch, "in")
+    feed = os.path.join(base, "meter_events.parquet")
+    os.makedirs(feed)
+    shutil.copy(os.path.join(data_dir("odd"), "accounts.parquet"), base)
+    table = pq.read_table(os.path.join(data_dir("odd"), "meter_events.parquet")).sort_by("ingested_at")
+    n = table.num_rows
+    cuts = [0, n // 4, n // 2, 3 * n // 4, n]
+    work = os.path.join(scratch, "work")
+    for i in range(4):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(feed, f"part-{i}.parquet"))
+        out = jobs.sessions_job(spark, base, work)
+    got = jobs.read_sessions(spark, out).collect()
+    want = duck_factory(data_dir("odd")).execute(jobs.STREAM_SESSIONS_SQL).fetchall()
+    assert_same_rows(got, want)
