@@ -8,7 +8,7 @@ exact, and only the final amount is rounded (half away from zero).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterworks.operators.asof import asof_join, validity_intervals
@@ -19,6 +19,22 @@ PRICE_KEY = ["meter", "plan", "currency"]
 MARCH_2026 = ("2026-03-01 00:00:00", "2026-04-01 00:00:00")
 
 
+def within(lo: str, hi: str) -> Column:
+    """event_time in [lo, hi), plus the implied event_date range.
+
+    The date bound is redundant for the result but lets a date-partitioned
+    clean table skip every partition outside the month.
+    """
+    t = F.col("event_time")
+    d = F.col("event_date")
+    return (
+        (t >= F.lit(lo).cast("timestamp"))
+        & (t < F.lit(hi).cast("timestamp"))
+        & (d >= F.to_date(F.lit(lo).cast("timestamp")))
+        & (d <= F.to_date(F.lit(hi).cast("timestamp")))
+    )
+
+
 def price_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of the price book; the highest price_id wins a tie."""
     prices = read_table(spark, base_dir, "price_book").select(
@@ -68,10 +84,7 @@ SELECT event_id, meter, plan, currency, price_id, effective_from, unit_price,
 
 def bill_usage_monthly(spark: SparkSession, base_dir: str, month: tuple[str, str] = MARCH_2026) -> DataFrame:
     """Invoice lines per account and meter for one billing month."""
-    lo, hi = month
-    ev = events_with_plan(spark, base_dir).where(
-        (F.col("event_time") >= F.lit(lo).cast("timestamp")) & (F.col("event_time") < F.lit(hi).cast("timestamp"))
-    )
+    ev = events_with_plan(spark, base_dir).where(within(*month))
     priced = priced_events(spark, base_dir, ev)
     return priced.groupBy("account_id", "meter", "plan", "currency").agg(
         F.count(F.lit(1)).alias("events"),
@@ -272,10 +285,7 @@ def credit_limit_breaches(spark: SparkSession, base_dir: str, month: tuple[str,
     amounts rounded half away from zero to cents.  The per-account window
     holds at most one row per day of the month.
     """
-    lo, hi = month
-    ev = events_with_plan(spark, base_dir).where(
-        (F.col("event_time") >= F.lit(lo).cast("timestamp")) & (F.col("event_time") < F.lit(hi).cast("timestamp"))
-    )
+    ev = events_with_plan(spark, base_dir).where(within(*month))
     daily = (
         priced_events(spark, base_dir, ev)
         .where(F.col("amount").isNotNull())
@@ -338,10 +348,9 @@ def bill_usage_by_plan_version(
     """
     from meterworks.plans.accounts import account_history
 
-    lo, hi = month
-    ev = clean_events(spark, base_dir).where(
-        (F.col("event_time") >= F.lit(lo).cast("timestamp")) & (F.col("event_time") < F.lit(hi).cast("timestamp"))
-    ).select("event_id", "account_id", "meter", "quantity", "event_time")
+    ev = clean_events(spark, base_dir).where(within(*month)).select(
+        "event_id", "account_id", "meter", "quantity", "event_time"
+    )
     versions = account_history(spark, base_dir).select(
         "account_id", "version", "valid_from", "valid_to", "plan", "currency"
     )

@@ -135,8 +135,23 @@ def classified_events(spark: SparkSession, base_dir: str, wide: bool = False) ->
     return classify(first_deliveries(raw), accounts)
 
 
+# Session setting naming a clean table written by ``write_ingest``.  When
+# set, every job over clean events reads that table (date-partitioned, so
+# date filters prune it) instead of collapsing the raw feed again.
+CLEAN_TABLE_CONF = "meterworks.cleanEventsPath"
+
+
 def clean_events(spark: SparkSession, base_dir: str, wide: bool = False) -> DataFrame:
-    """Valid first deliveries; ``wide`` adds attrs, tags and payload."""
+    """Valid first deliveries; ``wide`` adds attrs, tags and payload.
+
+    Computed from the raw feed in ``base_dir``, or read from the clean table
+    named by the ``meterworks.cleanEventsPath`` session setting, which must
+    have been written by ``write_ingest`` from the same feed.
+    """
+    stored = spark.conf.get(CLEAN_TABLE_CONF, None)
+    if stored:
+        cols = [c for c in CLEAN_COLUMNS if c != "event_date"] + (list(WIDE_COLUMNS) if wide else [])
+        return spark.read.parquet(stored).select(*cols, "event_date")
     return (
         classified_events(spark, base_dir, wide)
         .where(F.col("reason").isNull())

@@ -210,3 +210,26 @@ def test_session_stream_merges_sessions_across_restarts(spark, scratch, duck_fac
     got = jobs.read_sessions(spark, out).collect()
     want = duck_factory(data_dir("odd")).execute(jobs.STREAM_SESSIONS_SQL).fetchall()
     assert_same_rows(got, want)
+
+
+def test_reports_over_stored_clean_table_match_raw(spark, scratch):
+    from meterworks.plans import payloads, timelines
+    from meterworks.plans.ingest import CLEAN_TABLE_CONF
+
+    base = data_dir("odd")
+    clean_path = os.path.join(scratch, "clean")
+    ingest.write_ingest(spark, base, clean_path, os.path.join(scratch, "quarantine"))
+    queries = [
+        usage.usage_by_region_meter, usage.tag_usage, usage.daily_usage_report,
+        billing.bill_usage_monthly, payloads.payload_fields, timelines.running_usage_per_account,
+        ingest.ingest_meter_events,
+    ]
+    want = {q.__name__: q(spark, base).collect() for q in queries}
+    spark.conf.set(CLEAN_TABLE_CONF, clean_path)
+    try:
+        for q in queries:
+            assert_same_rows(q(spark, base).collect(), want[q.__name__])
+        plan = billing.bill_usage_monthly(spark, base)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(event_date" in plan
+    finally:
+        spark.conf.unset(CLEAN_TABLE_CONF)
