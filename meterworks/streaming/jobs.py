@@ -294,52 +294,55 @@ def stream_quantity_alerts(spark: SparkSession, base_dir: str, threshold: int =
 
 # -- change feed --------------------------------------------------------------
 
-def change_feed_merge_job(spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 1) -> str:
-    """Apply the account change feed as a stream to a versioned accounts table.
-
-    Version ``n`` of the table is the state after micro-batch ``n``; it is
-    written under ``state/v=<n>`` from version ``n - 1`` plus the batch's
-    changes.  A replayed batch finds its version complete and skips it.
-    Tombstones keep a deleted account's seq so older changes that arrive
-    later cannot revive it.
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def change_feed_merge_job(
+    spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 1, buckets: int = 64
+) -> str:
+    """Apply the account change feed as a stream to an accounts table in place.
+
+    The table keeps tombstones and is partitioned by a hash bucket of
+    ``account_id``.  Each micro-batch reads only the buckets its changes
+    touch, applies them (a max-upsert), and overwrites just those buckets.
+    The upsert is idempotent and order-free, so a batch replayed after a
+    failure, even over partly rewritten buckets, leaves the same table, and
+    redelivered changes are harmless.
     """
-    state_dir = os.path.join(work_dir, "state")
-    initial = os.path.join(state_dir, "v=-1")
-    if not path_exists(spark, initial):
-        snapshot_state(read_table(spark, base_dir, "accounts")).write.mode("overwrite").parquet(initial)
+    table = os.path.join(work_dir, "accounts")
+    if not path_exists(spark, table):
+        snapshot_state(read_table(spark, base_dir, "accounts")).withColumn(
+            "bucket", _bucket("account_id", buckets)
+        ).write.mode("overwrite").partitionBy("bucket").parquet(table)
     changes = stream_table(spark, base_dir, "account_changes", max_files_per_trigger=max_files)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(state_dir, f"v={batch_id}")
-        if path_exists(spark, target):
-            return
-        prev = os.path.join(state_dir, f"v={batch_id - 1}")
-        current = spark.read.parquet(prev if path_exists(spark, prev) else initial)
-        apply_changes(current, batch).write.mode("overwrite").parquet(target)
+        batch = batch.withColumn("bucket", _bucket("account_id", buckets))
+        touched = batch.select("bucket").distinct()
+        current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
+        merged = apply_changes(current, batch).withColumn("bucket", _bucket("account_id", buckets))
+        merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket"
+        ).parquet(table)
 
     writer = (
         changes.writeStream.option("checkpointLocation", os.path.join(work_dir, "chk_changes"))
         .foreachBatch(apply_batch)
     )
     run_available(writer, "change_feed_merge")
-    return state_dir
+    return table
 
 
-def latest_accounts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The live accounts of the newest state version.
-
-    Versions are partition folders ``v=<n>``; Spark's partition discovery
-    lists them on any file system, and the filter prunes to one version.
-    """
-    versions = spark.read.parquet(state_dir)
-    newest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == newest).where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
+def latest_accounts(spark: SparkSession, table: str) -> DataFrame:
+    """The live (not deleted) accounts of the merged table."""
+    return spark.read.parquet(table).where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
 
 
 def stream_change_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts table after the change feed has been merged in as a stream."""
-    state_dir = change_feed_merge_job(spark, base_dir, _work(spark, "change_merge"))
-    return latest_accounts(spark, state_dir)
+    table = change_feed_merge_job(spark, base_dir, _work(spark, "change_merge"))
+    return latest_accounts(spark, table)
 
 
 # -- reference SQL (DuckDB dialect): each stream's final result equals a batch

@@ -170,8 +170,8 @@ def test_change_feed_stream_restart(spark, scratch):
     pq.write_table(table.slice(cut), os.path.join(feed, "part-1.parquet"))
     # The older third again: redelivered changes must be harmless.
     pq.write_table(table.slice(0, cut), os.path.join(feed, "part-2.parquet"))
-    state = jobs.change_feed_merge_job(spark, base, work)
-    got = jobs.latest_accounts(spark, state).collect()
+    table_path = jobs.change_feed_merge_job(spark, base, work)
+    got = jobs.latest_accounts(spark, table_path).collect()
     assert_same_rows(got, accounts.merge_account_changes(spark, data_dir(SF)).collect())
 
 
