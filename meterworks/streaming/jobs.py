@@ -214,43 +214,54 @@ ALERT_SCHEMA = (
     "account_id bigint, meter string, alert_event_id bigint, alert_ingested_at timestamp, "
     "running_quantity decimal(38,6)"
 )
-ALERT_STATE_SCHEMA = "account_id bigint, meter string, total decimal(38,6), alerted boolean"
+ALERT_STATE_SCHEMA = (
+    "account_id bigint, meter string, total decimal(38,6), alerted boolean, "
+    "prev_total decimal(38,6), prev_alerted boolean, last_batch bigint, bucket int"
+)
 
 
-def quantity_alerts_job(spark: SparkSession, base_dir: str, work_dir: str, threshold: int = 100000) -> str:
+def quantity_alerts_job(
+    spark: SparkSession, base_dir: str, work_dir: str, threshold: int = 100000, buckets: int = 64
+) -> str:
     """Alert once per (account, meter) when its running quantity reaches ``threshold``.
 
-    Per micro-batch: the batch's events are ordered per (account, meter) by
+    Per micro-batch the batch's events are ordered per (account, meter) by
     arrival (ingested_at, then event_id) with the bucketed running total, so
-    the hot account is spread over many tasks; the totals carried from
-    earlier batches come from state version ``n - 1``.  The batch writes its
-    alerts under ``alerts/batch_id=<n>`` and then state version ``n``; a
-    replayed batch whose state version exists is skipped, and one stopped
-    before it recomputes the same alerts from version ``n - 1``.
+    the hot account is spread over many tasks, and offset by the total
+    carried in the state table.  The state table is partitioned by a hash
+    bucket of the account and only the buckets a batch touches are read and
+    rewritten.  Each state row also keeps its values from before the last
+    batch that changed it; a batch replayed after a failure starts from
+    those, so partly rewritten buckets never count a batch twice, and it
+    rewrites the same alerts under ``alerts/batch_id=<n>``.
     """
     sink = first_delivery_stage(spark, base_dir, work_dir)
     ev = valid_stream(spark, base_dir, stream_first_deliveries(spark, sink)).select(
         "account_id", "meter", "event_id", "ingested_at", "quantity"
     )
-    state_dir = os.path.join(work_dir, "alert_state")
+    state_path = os.path.join(work_dir, "alert_state")
     alerts_dir = os.path.join(work_dir, "alerts")
     keys = ["account_id", "meter"]
     limit = F.lit(threshold).cast("decimal(38,6)")
+    zero = F.lit(0).cast(QTY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(state_dir, f"v={batch_id}")
-        if path_exists(spark, target):
-            return
-        prev_path = os.path.join(state_dir, f"v={batch_id - 1}")
-        prior = (
-            spark.read.parquet(prev_path)
-            if path_exists(spark, prev_path)
-            else spark.createDataFrame([], ALERT_STATE_SCHEMA)
+        batch = batch.withColumn("bucket", _bucket("account_id", buckets))
+        if path_exists(spark, state_path):
+            touched = batch.select("bucket").distinct()
+            current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
+        else:
+            current = spark.createDataFrame([], ALERT_STATE_SCHEMA)
+        replay = F.col("last_batch") == F.lit(batch_id)
+        prior = current.select(
+            *keys,
+            F.when(replay, F.col("prev_total")).otherwise(F.col("total")).alias("_base"),
+            F.when(replay, F.col("prev_alerted")).otherwise(F.col("alerted")).alias("_base_alerted"),
         )
-        rows = batch.join(prior, keys, "left").where(~F.coalesce(F.col("alerted"), F.lit(False)))
+        rows = batch.join(prior, keys, "left").where(~F.coalesce(F.col("_base_alerted"), F.lit(False)))
         run = running_total(
             rows, keys, "ingested_at", ["event_id"], "quantity", total_name="_in_batch"
-        ).withColumn("_running", (F.coalesce(F.col("total"), F.lit(0)) + F.col("_in_batch")).cast(QTY))
+        ).withColumn("_running", (F.coalesce(F.col("_base"), zero) + F.col("_in_batch")).cast(QTY))
         first_hit = (
             run.where(F.col("_running") >= limit)
             .groupBy(*keys)
@@ -263,18 +274,27 @@ def quantity_alerts_job(spark: SparkSession, base_dir: str, work_dir: str, thres
             )
         ).checkpoint()
         first_hit.write.mode("overwrite").parquet(os.path.join(alerts_dir, f"batch_id={batch_id}"))
-        sums = batch.groupBy(*keys).agg(F.sum("quantity").alias("_b"))
+
+        sums = batch.groupBy(*keys, "bucket").agg(F.sum("quantity").alias("_b"))
         fired = first_hit.select(*keys, F.lit(True).alias("_fired"))
-        new_state = (
-            prior.join(sums, keys, "full")
+        changed = (
+            sums.join(prior, keys, "left")
             .join(fired, keys, "left")
             .select(
                 *keys,
-                (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_b"), F.lit(0))).cast(QTY).alias("total"),
-                (F.coalesce(F.col("alerted"), F.lit(False)) | F.coalesce(F.col("_fired"), F.lit(False))).alias("alerted"),
+                (F.coalesce(F.col("_base"), zero) + F.col("_b")).cast(QTY).alias("total"),
+                (F.coalesce(F.col("_base_alerted"), F.lit(False)) | F.coalesce(F.col("_fired"), F.lit(False))).alias("alerted"),
+                F.coalesce(F.col("_base"), zero).cast(QTY).alias("prev_total"),
+                F.coalesce(F.col("_base_alerted"), F.lit(False)).alias("prev_alerted"),
+                F.lit(batch_id).cast("bigint").alias("last_batch"),
+                "bucket",
             )
         )
-        new_state.write.mode("overwrite").parquet(target)
+        unchanged = current.join(sums.select(*keys), keys, "left_anti")
+        merged = unchanged.unionByName(changed).checkpoint()
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            state_path
+        )
 
     writer = (
         ev.writeStream.option("checkpointLocation", os.path.join(work_dir, "chk_alerts"))

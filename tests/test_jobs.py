@@ -233,3 +233,42 @@ def test_reports_over_stored_clean_table_match_raw(spark, scratch):
         assert "PartitionFilters: [isnotnull(event_date" in plan
     finally:
         spark.conf.unset(CLEAN_TABLE_CONF)
+
+
+def _forget_last_commit(checkpoint_dir):
+    """Drop the newest commit-log entry: the next start replays that batch."""
+    commits = os.path.join(checkpoint_dir, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_do_not_double_count(spark, scratch, duck_factory):
+    # The real feeds in two arrival-time parts; the second batch is replayed
+    # as after a crash between writing its output and committing it.
+    base = os.path.join(scratch, "in")
+    events = os.path.join(base, "meter_events.parquet")
+    changes = os.path.join(base, "account_changes.parquet")
+    os.makedirs(events)
+    os.makedirs(changes)
+    src = data_dir("sf0.01")
+    shutil.copy(os.path.join(src, "accounts.parquet"), base)
+    ev = pq.read_table(os.path.join(src, "meter_events.parquet"))
+    ch = pq.read_table(os.path.join(src, "account_changes.parquet"))
+    work = os.path.join(scratch, "work")
+    for i, (lo, hi) in enumerate([(0, 0.5), (0.5, 1.0)]):
+        a, b = int(lo * ev.num_rows), int(hi * ev.num_rows)
+        pq.write_table(ev.slice(a, b - a), os.path.join(events, f"part-{i}.parquet"))
+        a, b = int(lo * ch.num_rows), int(hi * ch.num_rows)
+        pq.write_table(ch.slice(a, b - a), os.path.join(changes, f"part-{i}.parquet"))
+        jobs.quantity_alerts_job(spark, base, work)
+        jobs.change_feed_merge_job(spark, base, work)
+    _forget_last_commit(os.path.join(work, "chk_alerts"))
+    _forget_last_commit(os.path.join(work, "chk_changes"))
+    alerts = jobs.quantity_alerts_job(spark, base, work)
+    table = jobs.change_feed_merge_job(spark, base, work)
+    duck = duck_factory(src)
+    assert_same_rows(spark.read.parquet(alerts).drop("batch_id").collect(), duck.execute(jobs.STREAM_QUANTITY_ALERTS_SQL).fetchall())
+    assert_same_rows(jobs.latest_accounts(spark, table).collect(), duck.execute(accounts.MERGE_ACCOUNT_CHANGES_SQL).fetchall())
