@@ -149,7 +149,10 @@ def update_daily_usage(spark: SparkSession, base_dir: str, state: DailyUsageStat
     fresh.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "event_date"
     ).parquet(state.report)
-    spark.createDataFrame([(run, upto)], "run int, boundary timestamp").write.mode("append").parquet(state.progress)
+    # One small file per finished run.
+    spark.createDataFrame([(run, upto)], "run int, boundary timestamp").coalesce(1).write.mode(
+        "append"
+    ).parquet(state.progress)
 
 
 def incremental_daily_usage(spark: SparkSession, base_dir: str, runs: int = 4) -> DataFrame:

@@ -272,3 +272,25 @@ def test_replayed_batches_do_not_double_count(spark, scratch, duck_factory):
     duck = duck_factory(src)
     assert_same_rows(spark.read.parquet(alerts).drop("batch_id").collect(), duck.execute(jobs.STREAM_QUANTITY_ALERTS_SQL).fetchall())
     assert_same_rows(jobs.latest_accounts(spark, table).collect(), duck.execute(accounts.MERGE_ACCOUNT_CHANGES_SQL).fetchall())
+
+
+def test_incremental_run_redone_after_stop_counts_once(spark, scratch):
+    base = data_dir(SF)
+    state = arrivals.DailyUsageState(os.path.join(scratch, "daily"))
+    raw = read_table(spark, base, "meter_events")
+    times = sorted(r[0] for r in raw.select("ingested_at").distinct().collect())
+    middle, last = times[len(times) // 2], times[-1]
+    arrivals.update_daily_usage(spark, base, state, middle)
+    arrivals.update_daily_usage(spark, base, state, last)
+    # A stop before the second run recorded its bound: drop that record.
+    newest = max(
+        (f for f in os.listdir(state.progress) if f.endswith(".parquet")),
+        key=lambda f: os.path.getmtime(os.path.join(state.progress, f)),
+    )
+    os.remove(os.path.join(state.progress, newest))
+    assert arrivals.last_boundary(spark, state)[0] == 0
+    arrivals.update_daily_usage(spark, base, state, last)
+    got = spark.read.parquet(state.report).select(
+        "account_id", "meter", "event_date", "events", "quantity", "mtd_quantity"
+    ).collect()
+    assert_same_rows(got, usage.daily_usage_report(spark, base).collect())
