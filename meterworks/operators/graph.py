@@ -1,7 +1,8 @@
 """Graph operators on DataFrames: connected components and parent chains.
 
-Both iterate joins and aggregations until nothing changes.  The number of
-rounds grows with the graph's diameter (or tree depth), not with its size.
+Both iterate joins and aggregations until nothing changes.  Components
+take rounds in proportion to the graph's diameter, parent chains in
+proportion to log2 of the deepest chain; neither grows with the row count.
 Every round's result is cut from its lineage with a reliable
 ``checkpoint()`` into the session's checkpoint folder, so plans stay small
 and a lost executor recomputes one round, not the whole loop.
@@ -49,37 +50,62 @@ def connected_components(memberships: DataFrame, node_col: str, key_col: str, ma
     return labels.select(F.col("_n").alias(node_col), F.col("_label").alias("component"))
 
 
-def parent_chains(nodes: DataFrame, node_col: str, parent_col: str, max_depth: int = 10_000) -> DataFrame:
+def parent_chains(nodes: DataFrame, node_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
     """Walk every node's chain of parents.
 
     A chain follows parent links until a null parent, a parent that is not a
     node, or a node already on the chain (a cycle).  Returns one row per
     node with ``chain``, the node ids from the node itself to its root.
-    Each round extends all unfinished chains by one link with one join, so
-    the number of rounds is the deepest chain's length.
+
+    Pointer doubling: after round k every unfinished chain holds 2**k nodes
+    and names the node it continues from.  A round appends that node's own
+    chain, cut before the first node already on this chain, so chains double
+    in length and the number of rounds grows with log2 of the deepest
+    chain, not its depth.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    parents = nodes.select(F.col(node_col).alias("_p_node"), F.col(parent_col).alias("_p_parent"))
-    state = nodes.select(
-        F.col(node_col).alias("_start"),
-        F.array(F.col(node_col)).alias("chain"),
-        F.col(parent_col).alias("_next"),
+    base = nodes.select(F.col(node_col).alias("_n"), F.col(parent_col).alias("_p"))
+    known = base.select(F.col("_n").alias("_k"))
+    state = (
+        base.join(known, base["_p"] == known["_k"], "left")
+        .select(
+            "_n",
+            F.array(F.col("_n")).alias("chain"),
+            F.when(F.col("_k").isNotNull() & (F.col("_k") != F.col("_n")), F.col("_k")).alias("_next"),
+        )
+        .checkpoint()
     )
-    done = None
-    for _ in range(max_depth):
-        step = state.join(parents, state["_next"] == parents["_p_node"], "left")
-        ends = F.col("_p_node").isNull() | F.array_contains("chain", F.col("_p_node"))
-        finished = step.where(ends).select("_start", "chain")
-        done = finished if done is None else done.unionByName(finished)
-        state = step.where(~ends).select(
-            "_start",
-            F.concat("chain", F.array(F.col("_p_node"))).alias("chain"),
-            F.col("_p_parent").alias("_next"),
-        ).checkpoint()
-        done = done.checkpoint()
-        if state.limit(1).count() == 0:
+    for _ in range(max_rounds):
+        if state.where(F.col("_next").isNotNull()).limit(1).count() == 0:
             break
+        other = state.select(
+            F.col("_n").alias("_on"), F.col("chain").alias("_oc"), F.col("_next").alias("_onext")
+        )
+        open_rows = state.where(F.col("_next").isNotNull()).join(other, F.col("_next") == F.col("_on"))
+        # 0-based position of the first node of the appended chain that is
+        # already on this chain; null when there is none.
+        repeats = F.filter(
+            F.transform("_oc", lambda e, i: F.when(F.array_contains(F.col("chain"), e), i)),
+            lambda i: i.isNotNull(),
+        )
+        cut = F.try_element_at(repeats, F.lit(1))
+        grown = F.when(cut.isNull(), F.concat("chain", "_oc")).otherwise(
+            F.concat(F.col("chain"), F.slice("_oc", 1, cut))
+        )
+        # New names only: a later select item naming "chain" would bind to an
+        # earlier alias of the same select (lateral column aliases).
+        extended = open_rows.select("_n", grown.alias("_grown"), "_onext", cut.alias("_cut")).select(
+            "_n",
+            F.col("_grown").alias("chain"),
+            F.when(
+                F.col("_cut").isNull()
+                & F.col("_onext").isNotNull()
+                & ~F.array_contains(F.col("_grown"), F.col("_onext")),
+                F.col("_onext"),
+            ).alias("_next"),
+        )
+        state = state.where(F.col("_next").isNull()).unionByName(extended).checkpoint()
     else:
-        raise RuntimeError("parent chains deeper than max_depth")
-    return done.select(F.col("_start").alias(node_col), "chain")
+        raise RuntimeError("parent chains did not finish within max_rounds")
+    return state.select(F.col("_n").alias(node_col), "chain")
