@@ -294,3 +294,14 @@ def test_incremental_run_redone_after_stop_counts_once(spark, scratch):
         "account_id", "meter", "event_date", "events", "quantity", "mtd_quantity"
     ).collect()
     assert_same_rows(got, usage.daily_usage_report(spark, base).collect())
+
+
+def test_stream_jobs_share_one_first_delivery_stage(spark, scratch, duck_factory):
+    base = data_dir(SF)
+    work = os.path.join(scratch, "shared")
+    hourly = jobs.hourly_usage_job(spark, base, work)
+    sessions = jobs.sessions_job(spark, base, work)
+    duck = duck_factory(base)
+    assert_same_rows(spark.read.parquet(hourly).drop("window_date").collect(), duck.execute(jobs.STREAM_USAGE_HOURLY_SQL).fetchall())
+    assert_same_rows(jobs.read_sessions(spark, sessions).collect(), duck.execute(jobs.STREAM_SESSIONS_SQL).fetchall())
+    assert sorted(d for d in os.listdir(os.path.join(work, "first_deliveries")) if d.startswith("batch_id=")) == ["batch_id=0"]
