@@ -162,7 +162,10 @@ def heavy_hitter_accounts(spark: SparkSession, base_dir: str, share: float = 0.0
     per_account = raw.groupBy("account_id").agg(F.count(F.lit(1)).alias("approx_rows"))
     total = raw.agg(F.count(F.lit(1)).alias("_total"))
     return (
-        per_account.join(F.broadcast(total), F.col("approx_rows") * 100 >= F.col("_total") * int(share * 100))
+        per_account.join(
+            F.broadcast(total),
+            F.col("approx_rows").cast("decimal(38,6)") >= F.col("_total").cast("decimal(38,6)") * F.lit(share).cast("decimal(10,6)"),
+        )
         .select(
             "account_id",
             "approx_rows",

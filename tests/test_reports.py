@@ -174,3 +174,14 @@ def test_label_centroids_brute_force(spark):
         np.testing.assert_allclose(r["centroid"], m.mean(axis=0), rtol=1e-9, atol=1e-12)
         assert r["mean_norm"] == pytest.approx(np.linalg.norm(m, axis=1).mean())
         assert r["centroid_norm"] == pytest.approx(np.linalg.norm(m.mean(axis=0)))
+
+
+@pytest.mark.parametrize("share", [0.005, 0.02])
+def test_heavy_hitters_other_shares(spark, duck_factory, share):
+    base = data_dir(SF)
+    got = {r["account_id"] for r in usage.heavy_hitter_accounts(spark, base, share=share).collect()}
+    counts = duck_factory(base).execute(
+        "SELECT account_id, count(*) FROM meter_events WHERE account_id IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    total = sum(c for _, c in counts)
+    assert got == {a for a, c in counts if c >= share * total}
