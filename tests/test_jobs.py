@@ -305,3 +305,33 @@ def test_stream_jobs_share_one_first_delivery_stage(spark, scratch, duck_factory
     assert_same_rows(spark.read.parquet(hourly).drop("window_date").collect(), duck.execute(jobs.STREAM_USAGE_HOURLY_SQL).fetchall())
     assert_same_rows(jobs.read_sessions(spark, sessions).collect(), duck.execute(jobs.STREAM_SESSIONS_SQL).fetchall())
     assert sorted(d for d in os.listdir(os.path.join(work, "first_deliveries")) if d.startswith("batch_id=")) == ["batch_id=0"]
+
+
+def test_watermark_stream_emits_closed_windows_once(spark, scratch, duck_factory):
+    # The real feed in three arrival-time parts, so the watermark advances
+    # between micro-batches and rows behind it are dropped.
+    base = os.path.join(scratch, "in")
+    feed = os.path.join(base, "meter_events.parquet")
+    os.makedirs(feed)
+    src = data_dir("sf0.01")
+    shutil.copy(os.path.join(src, "accounts.parquet"), base)
+    table = pq.read_table(os.path.join(src, "meter_events.parquet"))
+    n = table.num_rows
+    for i, (a, b) in enumerate([(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]):
+        pq.write_table(table.slice(a, b - a), os.path.join(feed, f"part-{i}.parquet"))
+    got = jobs.stream_watermark_hourly(spark, base).collect()
+    full = {
+        (r[0].replace(tzinfo=None), r[2], r[3]): r[4]
+        for r in duck_factory(src).execute(
+            "SELECT timezone('UTC', window_start), window_end, account_id, meter, events FROM ("
+            + jobs.STREAM_USAGE_HOURLY_SQL + ")"
+        ).fetchall()
+    }
+    max_event = max(r[0] for r in duck_factory(src).execute(
+        "SELECT timezone('UTC', max(event_time)) FROM meter_events").fetchall())
+    keys = [(r["window_start"].replace(tzinfo=None), r["account_id"], r["meter"]) for r in got]
+    assert len(keys) == len(set(keys))
+    for r, k in zip(got, keys):
+        assert k in full
+        assert 1 <= r["events"] <= full[k]
+        assert r["window_end"].replace(tzinfo=None) <= max_event
