@@ -1,8 +1,7 @@
 """Graph operators on DataFrames: connected components and parent chains.
 
-Both iterate joins and aggregations until nothing changes.  Components
-take rounds in proportion to the graph's diameter, parent chains in
-proportion to log2 of the deepest chain; neither grows with the row count.
+Both iterate joins and aggregations until nothing changes, in rounds that
+grow with the logarithm of the longest chain, not with the row count.
 Every round's result is cut from its lineage with a reliable
 ``checkpoint()`` into the session's checkpoint folder, so plans stay small
 and a lost executor recomputes one round, not the whole loop.
@@ -10,44 +9,73 @@ and a lost executor recomputes one round, not the whole loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.session import shared_dir
 
 
-def connected_components(memberships: DataFrame, node_col: str, key_col: str, max_rounds: int = 100) -> DataFrame:
+def link_components(links: DataFrame, a_col: str, b_col: str) -> DataFrame:
+    """Connected components of an undirected graph given as rows of links.
+
+    Returns (``node``, ``component``) for every node that some link joins to
+    another node; ``component`` is the smallest node reachable.  Null ends
+    and links of a node to itself join nothing.
+
+    Each round first hangs every node's larger neighbours on its smallest
+    one, then does the same with its smaller neighbours.  Chains halve per
+    round, the number of links never grows, and the minimums are folded
+    before any shuffle, so a node with very many links needs no task of its
+    own.  The links end as stars around each component's smallest node.
+    """
+    shared_dir(links.sparkSession)
+    stars = (
+        links.select(F.greatest(a_col, b_col).alias("u"), F.least(a_col, b_col).alias("v"))
+        .where(F.col(a_col).isNotNull() & F.col(b_col).isNotNull() & (F.col("u") != F.col("v")))
+        .distinct()
+        .checkpoint()
+    )
+    seen = None
+    while True:
+        state = stars.agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))
+        ).first()
+        if state == seen or state[0] == 0:
+            return (
+                stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                .unionByName(stars.select(F.col("v").alias("node"), F.col("v").alias("component")))
+                .distinct()
+            )
+        seen = state
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        hung = _hang(both, F.col("v") > F.col("u"))
+        stars = _hang(hung, F.col("v") < F.col("u"), keep_owner=True).checkpoint()
+
+
+def _hang(links: DataFrame, moved: Column, keep_owner: bool = False) -> DataFrame:
+    """Link each node's ``moved`` neighbours to the smallest of the node and its neighbours."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("_v")).select("u", F.least("u", "_v").alias("m"))
+    out = links.join(smallest, "u").where(moved).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    if keep_owner:
+        out = out.unionByName(smallest.select("u", F.col("m").alias("v")))
+    return out.where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(memberships: DataFrame, node_col: str, key_col: str) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``memberships`` has one row per (node, key): nodes sharing a key are
-    linked.  Keys with one node link nothing; nodes without keys are not in
-    the output (callers add them as singletons).  Each round takes, per key,
-    the smallest label of its nodes and, per node, the smallest label of its
-    keys: two aggregations with map-side partial minimums, so a key shared
-    by very many nodes is folded before any shuffle.
+    linked.  Nodes that share no key are not in the output (callers add them
+    as singletons).  Each key links its nodes to its smallest one, so a key
+    shared by very many nodes gives as many links as it has nodes.
     """
-    spark = memberships.sparkSession
-    shared_dir(spark)
-    edges = memberships.select(F.col(node_col).alias("_n"), F.col(key_col).alias("_k")).distinct()
-    # Only keys that join two or more nodes matter.
-    multi = edges.groupBy("_k").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("_k")
-    edges = edges.join(multi, "_k").checkpoint()
-    labels = edges.select("_n").distinct().withColumn("_label", F.col("_n")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "_n").groupBy("_k").agg(F.min("_label").alias("_kl"))
-        proposed = edges.join(key_min, "_k").groupBy("_n").agg(F.min("_kl").alias("_new"))
-        updated = labels.join(proposed, "_n", "left").select(
-            "_n",
-            F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_next"),
-            F.col("_label").alias("_prev"),
-        ).checkpoint()
-        changed = updated.where(F.col("_next") != F.col("_prev")).limit(1).count()
-        labels = updated.select("_n", F.col("_next").alias("_label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("_n").alias(node_col), F.col("_label").alias("component"))
+    rows = memberships.select(F.col(node_col).alias("_n"), F.col(key_col).alias("_k")).where(
+        F.col("_k").isNotNull()
+    )
+    first = rows.groupBy("_k").agg(F.min("_n").alias("_m"))
+    return link_components(rows.join(first, "_k"), "_n", "_m").select(
+        F.col("node").alias(node_col), "component"
+    )
 
 
 def parent_chains(nodes: DataFrame, node_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:

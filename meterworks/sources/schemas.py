@@ -61,6 +61,9 @@ EVENTS = (
     "props string"
 )
 EMBEDDINGS = ("vec_id bigint, embedding array<float>, label int")
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+LABELS = "doc_id bigint, quality int, toxic int"
+PAGES = "page_id bigint, url string, html string"
 
 SCHEMAS: dict[str, str] = {
     "meter_events": METER_EVENTS,
@@ -77,4 +80,7 @@ SCHEMAS: dict[str, str] = {
     "lineitem": LINEITEM,
     "events": EVENTS,
     "embeddings": EMBEDDINGS,
+    "documents": DOCUMENTS,
+    "labels": LABELS,
+    "pages": PAGES,
 }

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from meterworks.session import new_work_path
+
 
 def write_table(
     df: DataFrame,
@@ -34,3 +36,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared work folder and read it back.
+
+    Later steps see fixed rows, whatever executors are lost meanwhile, and
+    the optimiser sees the table's real size.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

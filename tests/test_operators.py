@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from meterworks.operators.asof import asof_join, validity_intervals
-from meterworks.operators.graph import connected_components, parent_chains
+from meterworks.operators.graph import connected_components, link_components, parent_chains
 from meterworks.operators.quantiles import exact_percentiles
 from meterworks.operators.timeline import band_counts, neighbours, running_total
 
@@ -165,3 +165,11 @@ def test_descending_ranks_match_sorted_ranks(spark):
             rank = 1 + sum(1 for x in non_null if x > v)
             dense = 1 + len({x for x in non_null if x > v})
         assert got[i] == (rank, dense, len(mine))
+
+
+def test_link_components_follow_a_chain_of_a_thousand_links(spark):
+    order = list(range(1000))
+    random.Random(5).shuffle(order)
+    links = list(zip(order, order[1:])) + [(5000, 5001), (None, 3), (7, 7), (5001, 5000)]
+    got = link_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert {r["node"]: r["component"] for r in got} == {n: 0 for n in order} | {5000: 5000, 5001: 5000}
