@@ -64,13 +64,13 @@ def ranked(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return materialise(rows.join(order, keys).drop(*keys).withColumnRenamed("_rank", "rank"), name)
 
 
-def with_rank_at(level: DataFrame, distance: Column) -> DataFrame:
-    """Add ``last``, the rank of the suffix ``distance`` lines further on in the same text."""
+def with_rank_at(rows: DataFrame, distance: Column, level: DataFrame) -> DataFrame:
+    """Add ``last``, the rank in ``level`` of the suffix ``distance`` lines further on in the same text."""
     ends = level.select(
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("line").alias("_line"), F.col("rank").alias("last")
     )
     there = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
-    return level.join(ends, there & (F.col("line") + distance == F.col("_line"))).drop("_doc", "_key", "_line")
+    return rows.join(ends, there & (F.col("line") + distance == F.col("_line"))).drop("_doc", "_key", "_line")
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
@@ -89,7 +89,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     while True:
         # Two prefixes of this width cover any run of width to 2 * width - 1 lines.
         runs = level.where(F.col("span").between(width, 2 * width - 1))
-        runs = runs.withColumn("last", F.col("rank")) if width == 1 else materialise(with_rank_at(runs, F.col("span") - width), "runs")
+        runs = runs.withColumn("last", F.col("rank")) if width == 1 else materialise(with_rank_at(runs, F.col("span") - width, level), "runs")
         interval = ["span", "rank", "last"]
         firsts = materialise(
             runs.groupBy(*interval).agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"),
@@ -98,7 +98,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         found.append(runs.join(firsts, interval).where(F.struct(*PLACE) != F.col("first")).select(*PLACE, "span"))
         if level.where(F.col("span") >= 2 * width).isEmpty():
             return reduce(DataFrame.unionByName, found)
-        level = ranked(with_rank_at(level, F.lit(width)), ["rank", "last"], f"suffixes-{2 * width}")
+        level = ranked(with_rank_at(level, F.lit(width), level), ["rank", "last"], f"suffixes-{2 * width}")
         width *= 2
 
 

@@ -111,7 +111,7 @@ def ftrl(
 def train_toxicity(
     labelled: DataFrame,
     bits: int = 20,
-    epochs: int = 4,
+    epochs: int = 3,
     alpha: float = 1.0,
     beta: float = 1.0,
     l1: float = 10.0,
@@ -123,19 +123,24 @@ def train_toxicity(
     caller bounds the number of rows.  Without rows every text scores 0.5.
     """
 
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            slots = [distinct(feature_slots(text, bits, hashes)).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"slots": slots, "toxic": batch["toxic"]})
+
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, rows, labels = WordHashes(), [], []
+        rows, labels = [], []
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                rows.append(np.append(distinct(feature_slots(text, bits, hashes)), np.uint32(1 << bits)))
-                labels.append(toxic)
+            rows += [np.append(np.frombuffer(slots, np.uint32), np.uint32(1 << bits)) for slots in batch["slots"]]
+            labels += batch["toxic"].tolist()
         w = ftrl(rows, np.array(labels, float), bits, epochs, alpha, beta, l1, l2)
         slots = np.flatnonzero(w)
         yield pd.DataFrame({"slot": slots, "weight": w[slots]})
 
     # A fixed order makes the model the same however the rows arrive.
-    one = labelled.select("text", "toxic").repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "toxic")
-    found = one.mapInPandas(fit, "slot long, weight double").toPandas()
+    one = labelled.select("text", "toxic").mapInPandas(features, "slots binary, toxic int").repartition(1)
+    found = one.sortWithinPartitions(F.xxhash64("slots"), "toxic").mapInPandas(fit, "slot long, weight double").toPandas()
     return ToxicityModel(bits, found["slot"].to_numpy(np.int64), found["weight"].to_numpy(float))
 
 
