@@ -9,10 +9,10 @@ from meterworks.functions.text import norm_lower
 
 
 def masked_email(c: str | Column) -> Column:
-    """First character of the local part, '***@', then the domain."""
+    """First character of the local part, '***@', then the domain (none without an '@')."""
     e = norm_lower(c)
     local = F.substring_index(e, "@", 1)
-    domain = F.substring_index(e, "@", -1)
+    domain = F.when(F.contains(e, F.lit("@")), F.substring_index(e, "@", -1)).otherwise("")
     return F.concat(F.substring(local, 1, 1), F.lit("***@"), domain)
 
 

@@ -30,6 +30,15 @@ def time_bucket(time_col: str | Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(t) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def by_bucket(df: DataFrame, keys: list[str], time_col: str, seconds: int) -> DataFrame:
+    """Add ``_bkt`` and deal the rows by key and bucket.
+
+    Rows that come from a join on the key lie by key alone; windows would
+    reuse that and leave a hot key in one task.
+    """
+    return df.withColumn("_bkt", time_bucket(time_col, seconds)).repartition(*keys, "_bkt")
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -48,7 +57,7 @@ def running_total(
     """
     k = list(keys)
     order = [F.col(time_col).asc(), *[F.col(c).asc() for c in tiebreak]]
-    b = df.withColumn("_bkt", time_bucket(time_col, bucket_seconds))
+    b = by_bucket(df, k, time_col, bucket_seconds)
 
     per_bucket = b.groupBy(*k, "_bkt").agg(F.sum(value_col).alias("_bs"), F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*k).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +94,7 @@ def neighbours(
     """
     k = list(keys)
     order = [F.col(time_col).asc(), F.col(id_col).asc()]
-    b = df.withColumn("_bkt", time_bucket(time_col, bucket_seconds))
+    b = by_bucket(df, k, time_col, bucket_seconds)
     w = Window.partitionBy(*k, "_bkt").orderBy(*order)
     b = (
         b.withColumn("_p_id", F.lag(id_col).over(w))

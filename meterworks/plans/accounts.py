@@ -19,7 +19,9 @@ from meterworks.operators.asof import asof_join
 from meterworks.operators.dedup import first_per_key
 from meterworks.operators.graph import connected_components, parent_chains
 from meterworks.plans.ingest import CLEAN_EVENTS_SQL, clean_events, with_clean
-from meterworks.sources.tables import read_table
+from meterworks.session import shared_dir
+from meterworks.sources.sinks import materialise
+from meterworks.sources.tables import read_table, table_exists
 
 IMAGE = [
     "account_name", "email", "plan", "country", "currency",
@@ -147,12 +149,10 @@ def write_merged_accounts(spark: SparkSession, base_dir: str, table_path: str) -
     overwrite a path it is still reading.  Rerunning with changes already
     applied rewrites identical rows.
     """
-    from meterworks.session import shared_dir
-
     shared_dir(spark)
-    try:
+    if table_exists(spark, table_path):
         current = spark.read.parquet(table_path)
-    except Exception:  # first run: no table yet
+    else:
         current = snapshot_state(read_table(spark, base_dir, "accounts"))
     changes = read_table(spark, base_dir, "account_changes")
     merged = apply_changes(current, changes).checkpoint()
@@ -211,27 +211,23 @@ FROM s WHERE op <> 'D'
 """
 
 
-def write_account_history(spark: SparkSession, base_dir: str, table_path: str) -> None:
-    """Maintain the history table, partitioned by ``is_current``.
+def write_account_history(spark: SparkSession, base_dir: str, table_path: str, buckets: int = 64) -> None:
+    """Bring the stored history at ``table_path`` up to date.
 
-    Closed versions never change, so only closed versions not yet stored
-    are appended to ``is_current=false``; the small open-version partition
-    is replaced.
+    A change that arrives late, with a lower ``seq`` than changes already
+    stored, shifts the versions after it.  The table is partitioned by a hash
+    of ``account_id``, and only parts that hold a version that is new or no
+    longer true are written again.  All rows come from the snapshot and the
+    feed, so a run that stops midway is mended by the next one.
     """
-    from meterworks.session import shared_dir
-
     shared_dir(spark)
-    history = account_history(spark, base_dir).checkpoint()
-    closed = history.where(~F.col("is_current"))
-    try:
-        stored = spark.read.parquet(table_path).where(~F.col("is_current")).select("account_id", "version")
-        closed = closed.join(stored, ["account_id", "version"], "left_anti")
-    except Exception:  # first run: no table yet
-        pass
-    closed.write.mode("append").partitionBy("is_current").parquet(table_path)
-    history.where(F.col("is_current")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("is_current").parquet(table_path)
+    bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
+    history = materialise(account_history(spark, base_dir).withColumn("bucket", bucket), "history")
+    if table_exists(spark, table_path):
+        stored = spark.read.schema(history.schema).parquet(table_path)
+        outdated = history.exceptAll(stored).unionByName(stored.exceptAll(history)).select("bucket").distinct()
+        history = history.join(F.broadcast(materialise(outdated, "outdated")), "bucket", "left_semi")
+    history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
 
 
 def asof_event_plan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,7 +379,8 @@ WITH a AS (
   SELECT *, lower(trim(email, ' ' || chr(9) || chr(10) || chr(13))) AS e FROM accounts
 )
 SELECT account_id, nfc_normalize(trim(account_name, ' ' || chr(9) || chr(10) || chr(13))) AS account_name,
-  CASE WHEN e IS NOT NULL THEN left(split_part(e, '@', 1), 1) || '***@' || split_part(e, '@', -1) END AS masked_email,
+  CASE WHEN e IS NOT NULL THEN left(split_part(e, '@', 1), 1) || '***@' ||
+    CASE WHEN contains(e, '@') THEN split_part(e, '@', -1) ELSE '' END END AS masked_email,
   sha256(e) AS email_key, plan, country
 FROM a
 """

@@ -18,7 +18,7 @@ from meterworks.operators.timeline import time_bucket
 from meterworks.plans.ingest import FIRST_ORDER_SQL, WIDE_COLUMNS, classify, delivery_order, first_deliveries
 from meterworks.plans.usage import customer_daily, with_month_to_date
 from meterworks.session import new_work_path, shared_dir
-from meterworks.sources.tables import read_table
+from meterworks.sources.tables import read_table, table_exists
 
 
 def with_high_mark(raw: DataFrame, bucket_seconds: int = 10) -> DataFrame:
@@ -84,12 +84,7 @@ class DailyUsageState:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:  # nothing written yet
-        return None
+    return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
 def last_boundary(spark: SparkSession, state: DailyUsageState):

@@ -100,9 +100,11 @@ def classify(first: DataFrame, accounts: DataFrame) -> DataFrame:
     """Normalise first deliveries and attach the first rule each one breaks.
 
     Adds ``raw_meter`` (as delivered), normalised ``meter`` and ``region``,
-    ``event_date`` (UTC) and ``reason``, null for valid rows.
+    ``event_date`` (UTC) and ``reason``, null for valid rows.  ``account_id``
+    is unique in ``accounts``; joining the table as it is lets Spark split the
+    rows of a very active account over several tasks.
     """
-    keys = accounts.select(F.col("account_id").alias("_known_id")).distinct()
+    keys = accounts.select(F.col("account_id").alias("_known_id"))
     joined = first.join(keys, first["account_id"] == keys["_known_id"], "left")
     meter = norm_lower("meter")
     reason = (

@@ -358,8 +358,12 @@ LEFT JOIN region r ON n.n_regionkey = r.r_regionkey
 """
 
 
+def _in_year(year: int):
+    return _in_range("o_orderdate", (f"{year}-01-01", f"{year + 1}-01-01"))
+
+
 def _custkeys_in_year(orders: DataFrame, year: int) -> DataFrame:
-    return orders.where(F.year("o_orderdate") == year).select("o_custkey")
+    return orders.where(_in_year(year)).select("o_custkey")
 
 
 def repeat_customers_1996_1997(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,7 +383,7 @@ def lapsed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Set difference: customers who ordered in 1996 but not in 1997."""
     (orders,) = _tables(spark, base_dir, "orders")
     last_1996 = (
-        orders.where(F.year("o_orderdate") == 1996)
+        orders.where(_in_year(1996))
         .groupBy("o_custkey")
         .agg(F.max("o_orderdate").alias("last_1996_order"))
     )

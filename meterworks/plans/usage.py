@@ -248,7 +248,7 @@ def client_version_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of clean events per client and major client version."""
     ev = clean_events(spark, base_dir, wide=True)
     digits = F.regexp_extract(F.col("attrs.client_version"), r"^(\d+)", 1)
-    major = F.when(digits != "", digits.cast("decimal(38,0)").cast("int"))
+    major = F.when(digits != "", digits.try_cast("int"))
     grouped = ev.groupBy(F.col("attrs.client").alias("client"), major.alias("major")).agg(
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum(F.col("attrs.retries")), F.lit(0)).cast("bigint").alias("retries"),
@@ -268,7 +268,7 @@ SELECT client, major, count(*) AS events,
   CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) AS share,
   CAST(coalesce(sum(retries), 0) AS BIGINT) AS retries
 FROM (SELECT attrs.client AS client,
-             CAST(nullif(regexp_extract(attrs.client_version, '^(\\d+)', 1), '') AS INTEGER) AS major,
+             TRY_CAST(nullif(regexp_extract(attrs.client_version, '^(\\d+)', 1), '') AS INTEGER) AS major,
              attrs.retries AS retries
       FROM clean) t
 GROUP BY client, major

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.sources.schemas import SCHEMAS
@@ -45,6 +46,21 @@ def stream_table(
     )
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """False when nothing lies at ``path`` or the folder holds no data file yet.
+
+    Any other failure to read it is raised: a storage error is no reason to
+    start from an empty table.
+    """
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is one Parquet file rather than a folder of parts.
 

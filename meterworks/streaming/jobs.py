@@ -19,10 +19,9 @@ from meterworks.plans.accounts import ACCOUNT_COLUMNS, apply_changes, snapshot_s
 from meterworks.operators.timeline import running_total
 from meterworks.plans.ingest import FIRST_ORDER_SQL, with_clean
 from meterworks.session import new_work_path
-from meterworks.sources.tables import read_table, stream_table
+from meterworks.sources.tables import read_table, stream_table, table_exists
 from meterworks.streaming.pipeline import (
     first_delivery_stage,
-    path_exists,
     run_available,
     stream_first_deliveries,
     upsert_partitions,
@@ -151,8 +150,11 @@ def stream_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFr
 SESSION_COLUMNS = ["account_id", "session_start", "session_end", "events", "quantity"]
 
 
-def sessions_job(spark: SparkSession, base_dir: str, work_dir: str, gap: str = "30 minutes") -> str:
-    """Usage sessions per account: runs of events less than ``gap`` apart.
+def sessions_job(spark: SparkSession, base_dir: str, work_dir: str, gap_seconds: int = 1800) -> str:
+    """Usage sessions per account: runs of events less than ``gap_seconds`` apart.
+
+    Spark's session windows also join events exactly one gap apart, so the
+    window is a microsecond shorter and its end moved back.
 
     Session windows merge when a late row bridges two sessions.  Spark runs
     session-window aggregations only in append mode (behind a watermark,
@@ -162,10 +164,10 @@ def sessions_job(spark: SparkSession, base_dir: str, work_dir: str, gap: str = "
     """
     sink = first_delivery_stage(spark, base_dir, work_dir)
     ev = valid_stream(spark, base_dir, stream_first_deliveries(spark, sink))
-    agg = ev.groupBy("account_id", F.session_window("event_time", gap).alias("s")).agg(
+    agg = ev.groupBy("account_id", F.session_window("event_time", f"{gap_seconds * 1_000_000 - 1} microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("quantity").cast(QTY).alias("quantity")
     ).select(
-        "account_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        "account_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "events", "quantity",
     )
     out = os.path.join(work_dir, "sessions")
@@ -247,7 +249,7 @@ def quantity_alerts_job(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", _bucket("account_id", buckets))
-        if path_exists(spark, state_path):
+        if table_exists(spark, state_path):
             touched = batch.select("bucket").distinct()
             current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
         else:
@@ -307,7 +309,7 @@ def quantity_alerts_job(
 def stream_quantity_alerts(spark: SparkSession, base_dir: str, threshold: int = 100000) -> DataFrame:
     """First event at which an account's running usage of a meter reaches ``threshold``."""
     out = quantity_alerts_job(spark, base_dir, _work(spark, "alerts"), threshold)
-    if not path_exists(spark, out):
+    if not table_exists(spark, out):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(out).drop("batch_id")
 
@@ -319,7 +321,7 @@ def _bucket(col: str, buckets: int):
 
 
 def change_feed_merge_job(
-    spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 1, buckets: int = 64
+    spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 100, buckets: int = 64
 ) -> str:
     """Apply the account change feed as a stream to an accounts table in place.
 
@@ -331,7 +333,7 @@ def change_feed_merge_job(
     redelivered changes are harmless.
     """
     table = os.path.join(work_dir, "accounts")
-    if not path_exists(spark, table):
+    if not table_exists(spark, table):
         snapshot_state(read_table(spark, base_dir, "accounts")).withColumn(
             "bucket", _bucket("account_id", buckets)
         ).write.mode("overwrite").partitionBy("bucket").parquet(table)

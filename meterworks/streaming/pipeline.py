@@ -6,9 +6,9 @@ The usage feed is processed in two checkpointed stages:
    order and keeps, per ``event_id``, its earliest delivery.  A streaming
    aggregation keyed by ``event_id`` holds the earliest row in the state
    store; per micro-batch only ids first seen in that batch are written, to
-   ``<sink>/batch_id=<n>``.  A batch that is replayed after a failure finds
-   its folder complete and writes nothing again, so no id is repeated or
-   lost.
+   ``<sink>/batch_id=<n>``.  A batch that is replayed after a failure
+   writes its folder again, whole, so no id is repeated or lost; downstream
+   jobs start only after this stage has committed.
 2. Downstream jobs read that sink as a file stream, drop invalid events by
    the ingestion rules (stream-static join against the account keys), and
    aggregate or enrich.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.text import norm_lower
 from meterworks.plans.ingest import KNOWN_METERS, delivery_rank_struct
-from meterworks.sources.tables import read_table, stream_table
+from meterworks.sources.tables import read_table, stream_table, table_exists
 
 # The stream jobs use only narrow columns; attrs, tags and payload are never
 # read, kept in state or shuffled.
@@ -40,15 +40,6 @@ FIRST_SCHEMA = (
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # missing or incomplete folder
-        return False
-
-
 def run_available(query_writer, name: str) -> None:
     """Start a stream that processes everything available, then stops."""
     q = query_writer.trigger(availableNow=True).queryName(name).start()
@@ -57,7 +48,7 @@ def run_available(query_writer, name: str) -> None:
         raise q.exception()
 
 
-def first_delivery_stage(spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 1) -> str:
+def first_delivery_stage(spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 100) -> str:
     """Run stage 1 until the input is consumed; return the sink folder."""
     sink = os.path.join(work_dir, "first_deliveries")
     raw = stream_table(spark, base_dir, "meter_events", max_files_per_trigger=max_files).select(*FIRST_COLUMNS)
@@ -75,8 +66,6 @@ def first_delivery_stage(spark: SparkSession, base_dir: str, work_dir: str, max_
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(sink, f"batch_id={batch_id}")
-        if path_exists(spark, target):
-            return
         new = batch.where(F.col("_first_bt") == F.col("_last_bt")).select(
             "event_id", *[F.col(f"_first.{c}").alias(c) for c in FIRST_COLUMNS if c != "event_id"]
         )
@@ -88,7 +77,7 @@ def first_delivery_stage(spark: SparkSession, base_dir: str, work_dir: str, max_
         .foreachBatch(write_batch)
     )
     run_available(writer, "first_deliveries")
-    if not path_exists(spark, sink):
+    if not table_exists(spark, sink):
         spark.createDataFrame([], FIRST_SCHEMA).write.mode("overwrite").parquet(os.path.join(sink, "batch_id=-1"))
     return sink
 
@@ -129,7 +118,7 @@ def upsert_partitions(
     still reading.
     """
     spark = batch.sparkSession
-    if path_exists(spark, table_path):
+    if table_exists(spark, table_path):
         parts = batch.select(partition_col).distinct()
         old = spark.read.parquet(table_path).join(parts, partition_col, "left_semi")
         kept = old.join(batch.select(*keys), keys, "left_anti")

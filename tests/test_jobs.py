@@ -1,5 +1,6 @@
 """Writes, reruns and restarts: the laws the jobs promise."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import assert_same_rows
 from meterworks.plans import accounts, arrivals, billing, ingest, usage
-from meterworks.sources.tables import read_table
+from meterworks.sources.tables import read_table, table_exists
 from meterworks.streaming import jobs
 from meterworks.streaming.pipeline import first_delivery_stage
 
@@ -103,6 +104,21 @@ def test_write_merged_accounts_rerun_leaves_table_unchanged(spark, scratch):
     assert_same_rows(live.collect(), accounts.merge_account_changes(spark, base).collect())
 
 
+def test_history_write_takes_in_late_changes(spark, scratch):
+    # The real feed in two parts; the second holds changes older than the first's.
+    base, table = os.path.join(scratch, "in"), os.path.join(scratch, "history")
+    feed = os.path.join(base, "account_changes.parquet")
+    os.makedirs(feed)
+    shutil.copy(os.path.join(data_dir(SF), "accounts.parquet"), base)
+    changes = pq.read_table(os.path.join(data_dir(SF), "account_changes.parquet")).sort_by([("seq", "descending")])
+    half = changes.num_rows // 2
+    for i, part in enumerate([changes.slice(0, half), changes.slice(half)]):
+        pq.write_table(part, os.path.join(feed, f"part-{i}.parquet"))
+        accounts.write_account_history(spark, base, table)
+    stored = spark.read.parquet(table).drop("bucket")
+    assert_same_rows(stored.collect(), accounts.account_history(spark, data_dir(SF)).select(*stored.columns).collect())
+
+
 def test_history_write_keeps_closed_versions(spark, scratch):
     base = data_dir(SF)
     table = os.path.join(scratch, "history")
@@ -335,3 +351,45 @@ def test_watermark_stream_emits_closed_windows_once(spark, scratch, duck_factory
         assert k in full
         assert 1 <= r["events"] <= full[k]
         assert r["window_end"].replace(tzinfo=None) <= max_event
+
+
+def test_sessions_part_at_a_gap_of_exactly_thirty_minutes(spark, scratch):
+    # Made-up events of one account: 0, 29:59, then exactly 30 minutes later.
+    base = os.path.join(scratch, "in")
+    os.makedirs(base)
+    shutil.copy(os.path.join(data_dir(SF), "accounts.parquet"), base)
+    account = read_table(spark, base, "accounts").agg(F.min("account_id")).first()[0]
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, account, "egress_gb", start + dt.timedelta(seconds=s)) for k, s in enumerate((0, 1799, 1799 + 1800))]
+    events = spark.createDataFrame(rows, "event_id bigint, account_id bigint, meter string, event_time timestamp").select(
+        "*", F.lit(1).cast("decimal(18,6)").alias("quantity"), F.col("event_time").alias("ingested_at"),
+        F.lit("eu-1").alias("region"), F.lit("sdk").alias("source"),
+    )
+    events.coalesce(1).write.parquet(os.path.join(base, "meter_events.parquet"))
+    got = jobs.stream_sessions(spark, base).orderBy("session_start").select("events", F.unix_seconds("session_end")).collect()
+    t0 = int(start.timestamp())
+    assert [tuple(r) for r in got] == [(2, t0 + 1799 + 1800), (1, t0 + 1799 + 3600)]
+
+
+def test_a_read_error_is_not_taken_for_a_missing_table(spark, scratch):
+    assert not table_exists(spark, os.path.join(scratch, "nothing"))
+    broken = os.path.join(scratch, "broken.parquet")
+    with open(broken, "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        table_exists(spark, broken)
+
+
+@pytest.mark.parametrize("half_written", [False, True])
+def test_first_deliveries_survive_a_stop_before_the_commit(spark, scratch, half_written):
+    base, work = data_dir(SF), os.path.join(scratch, "work")
+    sink = first_delivery_stage(spark, base, work)
+    _forget_last_commit(os.path.join(work, "chk_first_deliveries"))
+    if half_written:
+        last = os.path.join(sink, max(os.listdir(sink)))
+        parts = sorted(f for f in os.listdir(last) if f.startswith("part-"))
+        for name in ["_SUCCESS", *parts[1:]]:
+            os.remove(os.path.join(last, name))
+    got = spark.read.parquet(first_delivery_stage(spark, base, work))
+    want = read_table(spark, base, "meter_events").select("event_id").distinct().count()
+    assert got.count() == got.select("event_id").distinct().count() == want
