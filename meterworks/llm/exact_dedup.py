@@ -19,7 +19,13 @@ from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table, stream_table
 from meterworks.streaming.pipeline import run_available
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk.  Commits store changes only, and no disk space is set aside in
+# advance: every partition has a store of its own, and most are small.
+STATE_SETTINGS = {
+    "spark_sql_streaming_stateStore_providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark_sql_streaming_stateStore_rocksdb_changelogCheckpointing_enabled": "true",
+    "spark_sql_streaming_stateStore_rocksdb_allowFAllocate": "false",
+}
 
 
 def digest() -> Column:
@@ -48,7 +54,7 @@ def update_digest_index(arriving: DataFrame, work_dir: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(index, f"batch_id={batch_id}"))
 
-    with session_settings(spark, spark_sql_streaming_stateStore_providerClass=ROCKSDB):
+    with session_settings(spark, **STATE_SETTINGS):
         run_available(
             state.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", os.path.join(work_dir, "state")),
