@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How this vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class UnevenSpaces(Exception):
@@ -62,14 +62,18 @@ class WordIds(dict):
             return self.whole(text)
 
 
+def ship_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> None:
+    """Hand the vocabulary file to the executors, where ``SparkFiles`` finds it."""
+    spark.sparkContext.addFile(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
 def token_bytes(text: Column, tokenizer_dir: str | None = None) -> Column:
     """Ids of ``text``, four bytes each; null and empty texts have none.
 
     ``tokenizer_dir`` holds the vocabulary file and defaults to the
-    environment's ``TOKENIZER_DIR``.  Spark hands the file to the executors.
+    environment's ``TOKENIZER_DIR``.
     """
-    spark = SparkSession.getActiveSession()
-    spark.sparkContext.addFile(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    ship_vocabulary(SparkSession.getActiveSession(), tokenizer_dir)
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
