@@ -20,7 +20,7 @@ from meterworks.operators.dedup import first_per_key
 from meterworks.operators.graph import connected_components, parent_chains
 from meterworks.plans.ingest import CLEAN_EVENTS_SQL, clean_events, with_clean
 from meterworks.session import shared_dir
-from meterworks.sources.sinks import materialise
+from meterworks.sources.sinks import materialise, read_latest, write_changes
 from meterworks.sources.tables import read_table, table_exists
 
 IMAGE = [
@@ -57,7 +57,11 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def _change_struct() -> Column:
-    return F.struct("seq", F.col("change_id").alias("cid"), "op", *IMAGE)
+    """A change as a struct whose maximum is the one to apply: the highest
+    ``seq``, of its deliveries the earliest, then the lowest ``change_id``."""
+    return F.struct(
+        "seq", (-F.unix_micros("received_at")).alias("earliness"), (-F.col("change_id")).alias("minus_change_id"), "op", *IMAGE
+    )
 
 
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -65,8 +69,9 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``current`` has the account columns plus ``last_seq``, ``deleted`` and
     ``last_change`` (the applied change, null for snapshot rows).  Per
-    account the greatest change by (seq, change_id, content) wins, and only
-    if it is greater than the applied one.  A D leaves a tombstone holding
+    account the change with the highest ``seq`` wins (ties: earliest
+    ``received_at``, lowest ``change_id``, then content), and only if it
+    beats the applied one.  A D leaves a tombstone holding
     its change, so an older change arriving later cannot revive the row.
     Taking a maximum is commutative and idempotent: applying the same
     changes twice, in another order or split into batches gives the same
@@ -95,7 +100,7 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
 def snapshot_state(accounts: DataFrame) -> DataFrame:
     """The snapshot as a merge state: no change applied, nothing deleted."""
     empty = F.lit(None).cast(
-        "struct<seq:bigint,cid:bigint,op:string,account_name:string,email:string,plan:string,"
+        "struct<seq:bigint,earliness:bigint,minus_change_id:bigint,op:string,account_name:string,email:string,plan:string,"
         "country:string,currency:string,parent_account_id:bigint,credit_limit:decimal(18,2),status:string>"
     )
     return accounts.select(
@@ -118,7 +123,7 @@ SELECT * FROM account_changes
 QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY {CHANGE_ORDER_SQL}) = 1
 """
 
-_MAX_CHANGE_ORDER_SQL = "seq DESC, change_id DESC, op DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in IMAGE)
+_MAX_CHANGE_ORDER_SQL = "seq DESC NULLS LAST, received_at NULLS LAST, change_id NULLS LAST, op DESC NULLS LAST, " + ", ".join(f"{c} DESC NULLS LAST" for c in IMAGE)
 
 MERGE_ACCOUNT_CHANGES_SQL = f"""
 WITH c AS (
@@ -141,22 +146,28 @@ WHERE c.op IS NULL OR c.op <> 'D'
 
 
 def write_merged_accounts(spark: SparkSession, base_dir: str, table_path: str) -> None:
-    """Apply the change feed to the accounts table at ``table_path`` in place.
+    """Bring the accounts table at ``table_path`` up to date with the change feed.
 
-    The table keeps tombstones and ``last_seq``; the first run starts from
-    the snapshot.  The merged result is materialised with a reliable
-    checkpoint before the table is overwritten, since Spark cannot
-    overwrite a path it is still reading.  Rerunning with changes already
-    applied rewrites identical rows.
+    The table keeps tombstones and ``last_seq``.  Each run adds only the rows
+    that changed; ``read_merged_accounts`` returns the table.  Snapshot rows
+    that aren't stored yet are added too, so a run that stops midway is
+    mended by the next one.  Rerunning with changes already applied adds
+    nothing.
     """
-    shared_dir(spark)
-    if table_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-    else:
-        current = snapshot_state(read_table(spark, base_dir, "accounts"))
+    current = snapshot_state(read_table(spark, base_dir, "accounts"))
     changes = read_table(spark, base_dir, "account_changes")
-    merged = apply_changes(current, changes).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
+    if not table_exists(spark, table_path):
+        write_changes(apply_changes(current, changes), table_path, 0)
+        return
+    last = spark.read.parquet(table_path).agg(F.max("batch_id")).first()[0] or 0
+    stored = read_merged_accounts(spark, table_path)
+    current = stored.unionByName(current.join(stored, "account_id", "left_anti"))
+    write_changes(apply_changes(current, changes).exceptAll(stored), table_path, last + 1)
+
+
+def read_merged_accounts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The accounts table kept by ``write_merged_accounts``, tombstones included."""
+    return read_latest(spark, table_path, ["account_id"])
 
 
 def account_versions(accounts: DataFrame, changes: DataFrame) -> DataFrame:

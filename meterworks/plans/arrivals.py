@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from meterworks.operators.dedup import first_per_key
 from meterworks.operators.timeline import time_bucket
 from meterworks.plans.ingest import FIRST_ORDER_SQL, WIDE_COLUMNS, classify, delivery_order, first_deliveries
-from meterworks.plans.usage import customer_daily, with_month_to_date
-from meterworks.session import new_work_path, shared_dir
+from meterworks.plans.usage import QTY, customer_daily, with_month_to_date
+from meterworks.session import new_work_path
+from meterworks.sources.sinks import read_latest, write_changes
 from meterworks.sources.tables import read_table, table_exists
 
+REPORT_KEYS = ["account_id", "meter", "event_date"]
+
 
 def with_high_mark(raw: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """Add ``high_mark``: the largest event_time among rows that arrived strictly earlier."""
@@ -70,9 +73,8 @@ FROM f WHERE event_time IS NOT NULL AND epoch_us(high_mark) - epoch_us(event_tim
 class DailyUsageState:
     """Folders of an incrementally maintained daily usage report.
 
-    * ``firsts``: every first delivery seen so far, valid or not, partitioned
-      by run number;
-    * ``report``: the report, partitioned by ``event_date``;
+    * ``firsts``: the first deliveries each run found, valid or not;
+    * ``report``: the report rows each run set, the latest of a key counts;
     * ``progress``: one row per finished run with its ``ingested_at`` bound.
     """
 
@@ -100,13 +102,12 @@ def update_daily_usage(spark: SparkSession, base_dir: str, state: DailyUsageStat
     """Process rows ingested after the last run's bound, up to ``upto`` inclusive.
 
     New rows are collapsed to first deliveries; ids already seen in earlier
-    runs are later deliveries and are ignored.  The report is recomputed for
-    every (account, meter, month) the new valid rows touch, from all first
-    deliveries, and only the touched date partitions are rewritten.  Until
-    the progress row is written a rerun redoes the same run and overwrites
-    its own outputs, so nothing is counted twice.
+    runs are later deliveries and are ignored.  The new rows' daily totals
+    are added to the stored report of every (account, meter, month) they
+    touch.  Until the progress row is written a rerun redoes the same run,
+    starts from the report before it and overwrites its own outputs, so
+    nothing is counted twice.
     """
-    shared_dir(spark)
     run, lo = last_boundary(spark, state)
     run += 1
     raw = read_table(spark, base_dir, "meter_events").drop(*WIDE_COLUMNS).where(
@@ -117,39 +118,37 @@ def update_daily_usage(spark: SparkSession, base_dir: str, state: DailyUsageStat
     firsts = first_deliveries(raw)
     seen = _read_or_none(spark, state.firsts)
     if seen is not None:
-        firsts = firsts.join(seen.where(F.col("run") < run).select("event_id"), "event_id", "left_anti")
-    accounts = read_table(spark, base_dir, "accounts")
-    new = classify(firsts, accounts).select(
-        "event_id", "account_id", "meter", "quantity", "event_time", "event_date", "ingested_at", "reason"
-    ).withColumn("run", F.lit(run))
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(state.firsts)
-
-    stored = spark.read.parquet(state.firsts).where(F.col("run") <= run)
-    valid = stored.where(F.col("reason").isNull())
-    touched = (
-        valid.where(F.col("run") == run)
-        .select("account_id", "meter", F.trunc("event_date", "month").alias("_month"))
-        .distinct()
-    )
-    affected = valid.withColumn("_month", F.trunc("event_date", "month")).join(
-        touched, ["account_id", "meter", "_month"], "left_semi"
+        firsts = firsts.join(seen.where(F.col("batch_id") < run).select("event_id"), "event_id", "left_anti")
+    found = classify(firsts, read_table(spark, base_dir, "accounts")).select(
+        "event_id", "account_id", "meter", "quantity", "event_date", "reason"
     )
-    fresh = with_month_to_date(customer_daily(affected))
-    old = _read_or_none(spark, state.report)
-    if old is not None:
-        months = touched.select("_month").distinct()
-        old_rows = old.withColumn("_month", F.trunc("event_date", "month")).join(months, "_month", "left_semi")
-        kept = old_rows.join(touched, ["account_id", "meter", "_month"], "left_anti").drop("_month")
-        fresh = kept.unionByName(fresh.select(*kept.columns))
-    fresh.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "event_date"
-    ).parquet(state.report)
+    write_changes(found, state.firsts, run)
+    valid = spark.read.parquet(state.firsts).where((F.col("batch_id") == run) & F.col("reason").isNull())
+    days = customer_daily(valid)
+    if table_exists(spark, state.report):
+        month = F.trunc("event_date", "month").alias("month")
+        touched = days.select("account_id", "meter", month).distinct()
+        # Months before the first one touched aren't read.
+        since = valid.agg(F.trunc(F.min("event_date"), "month")).first()[0]
+        old = read_latest(spark, state.report, REPORT_KEYS, before=run).where(F.col("event_date") >= F.lit(since).cast("date"))
+        same_month = old.withColumn("month", month).join(touched, ["account_id", "meter", "month"], "left_semi")
+        days = (
+            days.unionByName(same_month.select(*days.columns)).groupBy(*REPORT_KEYS)
+            .agg(F.sum("events").alias("events"), F.sum("quantity").cast(QTY).alias("quantity"))
+        )
+    write_changes(with_month_to_date(days), state.report, run)
     # One small file per finished run.
     spark.createDataFrame([(run, upto)], "run int, boundary timestamp").coalesce(1).write.mode(
         "append"
     ).parquet(state.progress)
 
 
+def read_daily_usage(spark: SparkSession, state: DailyUsageState) -> DataFrame:
+    """The report as of the last finished run."""
+    run, _ = last_boundary(spark, state)
+    return read_latest(spark, state.report, REPORT_KEYS, before=run + 1)
+
+
 def incremental_daily_usage(spark: SparkSession, base_dir: str, runs: int = 4) -> DataFrame:
     """Build the daily report by catching up on the feed in ``runs`` runs.
 
@@ -172,9 +171,8 @@ def incremental_daily_usage(spark: SparkSession, base_dir: str, runs: int = 4) -
         update_daily_usage(spark, base_dir, state, epoch + _dt.timedelta(microseconds=us))
     if cuts["hi"] is not None:
         update_daily_usage(spark, base_dir, state, cuts["hi"])
-    report = _read_or_none(spark, state.report)
-    if report is None:
+    if not table_exists(spark, state.report):
         return spark.createDataFrame(
             [], "account_id bigint, meter string, event_date date, events bigint, quantity decimal(38,6), mtd_quantity decimal(38,6)"
         )
-    return report.select("account_id", "meter", "event_date", "events", "quantity", "mtd_quantity")
+    return read_daily_usage(spark, state)

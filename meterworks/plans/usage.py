@@ -342,19 +342,20 @@ FROM l GROUP BY source, ingest_date
 
 
 def events_unknown_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Account ids in the raw feed that match no account, with their traffic."""
+    """Account ids in the raw feed that match no account, with their traffic.
+
+    The feed is folded to one row per account before the join, by account and
+    event first, so a very active account is spread over many tasks.
+    """
     raw = read_table(spark, base_dir, "meter_events").where(F.col("account_id").isNotNull())
     accounts = read_table(spark, base_dir, "accounts").select("account_id")
-    return (
-        raw.join(accounts, "account_id", "left_anti")
-        .groupBy("account_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("event_id").alias("events"),
-            F.min("ingested_at").alias("first_seen"),
-            F.max("ingested_at").alias("last_seen"),
-        )
+    per_account = raw.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("event_id").alias("events"),
+        F.min("ingested_at").alias("first_seen"),
+        F.max("ingested_at").alias("last_seen"),
     )
+    return per_account.join(accounts, "account_id", "left_anti")
 
 
 EVENTS_UNKNOWN_ACCOUNTS_SQL = """

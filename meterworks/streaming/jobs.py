@@ -19,12 +19,14 @@ from meterworks.plans.accounts import ACCOUNT_COLUMNS, apply_changes, snapshot_s
 from meterworks.operators.timeline import running_total
 from meterworks.plans.ingest import FIRST_ORDER_SQL, with_clean
 from meterworks.session import new_work_path
+from meterworks.sources.sinks import read_latest, write_changes
 from meterworks.sources.tables import read_table, stream_table, table_exists
 from meterworks.streaming.pipeline import (
     first_delivery_stage,
     run_available,
+    state_before,
+    stores_whole_state,
     stream_first_deliveries,
-    upsert_partitions,
     valid_stream,
 )
 
@@ -56,21 +58,24 @@ def hourly_usage_job(spark: SparkSession, base_dir: str, work_dir: str) -> str:
     ).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "account_id", "meter", "events", "quantity",
-        F.to_date(F.col("w.start")).alias("window_date"),
     )
     out = os.path.join(work_dir, "hourly_usage")
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(work_dir, "chk_hourly"))
-        .foreachBatch(lambda b, _: upsert_partitions(b, out, ["window_start", "account_id", "meter"], "window_date"))
+        .foreachBatch(lambda b, n: write_changes(b, out, n))
     )
     run_available(writer, "hourly_usage")
     return out
 
 
+def read_hourly_usage(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_latest(spark, table_path, ["window_start", "account_id", "meter"])
+
+
 def stream_usage_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = hourly_usage_job(spark, base_dir, _work(spark, "hourly"))
-    return spark.read.parquet(out).drop("window_date")
+    """Hourly usage per account and meter from the feed read as a stream."""
+    return read_hourly_usage(spark, hourly_usage_job(spark, base_dir, _work(spark, "hourly")))
 
 
 def stream_watermark_hourly(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
@@ -113,16 +118,17 @@ def stream_sliding_usage(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.sum("quantity").cast(QTY).alias("quantity")
     ).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "meter", "account_id", "events", "quantity", F.to_date(F.col("w.start")).alias("window_date"),
+        "meter", "account_id", "events", "quantity",
     )
     out = os.path.join(work, "sliding_fine")
     writer = (
         fine.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(work, "chk_sliding"))
-        .foreachBatch(lambda b, _: upsert_partitions(b, out, ["window_start", "meter", "account_id"], "window_date"))
+        .foreachBatch(lambda b, n: write_changes(b, out, n))
     )
     run_available(writer, "sliding_usage")
-    return spark.read.parquet(out).groupBy("window_start", "window_end", "meter").agg(
+    latest = read_latest(spark, out, ["window_start", "meter", "account_id"])
+    return latest.groupBy("window_start", "window_end", "meter").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count(F.lit(1)).alias("accounts"),
         F.sum("quantity").cast(QTY).alias("quantity"),
@@ -139,10 +145,10 @@ def stream_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFr
     writer = (
         fine.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(work, "chk_daily"))
-        .foreachBatch(lambda b, _: upsert_partitions(b, out, ["event_date", "account_id"], "event_date"))
+        .foreachBatch(lambda b, n: write_changes(b, out, n))
     )
     run_available(writer, "distinct_daily")
-    return spark.read.parquet(out).groupBy("event_date").agg(
+    return read_latest(spark, out, ["event_date", "account_id"]).groupBy("event_date").agg(
         F.count(F.lit(1)).alias("accounts"), F.sum("events").cast("bigint").alias("events")
     )
 
@@ -216,26 +222,19 @@ ALERT_SCHEMA = (
     "account_id bigint, meter string, alert_event_id bigint, alert_ingested_at timestamp, "
     "running_quantity decimal(38,6)"
 )
-ALERT_STATE_SCHEMA = (
-    "account_id bigint, meter string, total decimal(38,6), alerted boolean, "
-    "prev_total decimal(38,6), prev_alerted boolean, last_batch bigint, bucket int"
-)
+ALERT_STATE_SCHEMA = "account_id bigint, meter string, total decimal(38,6), alerted boolean"
 
 
-def quantity_alerts_job(
-    spark: SparkSession, base_dir: str, work_dir: str, threshold: int = 100000, buckets: int = 64
-) -> str:
+def quantity_alerts_job(spark: SparkSession, base_dir: str, work_dir: str, threshold: int = 100000) -> str:
     """Alert once per (account, meter) when its running quantity reaches ``threshold``.
 
     Per micro-batch the batch's events are ordered per (account, meter) by
     arrival (ingested_at, then event_id) with the bucketed running total, so
     the hot account is spread over many tasks, and offset by the total
-    carried in the state table.  The state table is partitioned by a hash
-    bucket of the account and only the buckets a batch touches are read and
-    rewritten.  Each state row also keeps its values from before the last
-    batch that changed it; a batch replayed after a failure starts from
-    those, so partly rewritten buckets never count a batch twice, and it
-    rewrites the same alerts under ``alerts/batch_id=<n>``.
+    carried in the state table.  A batch stores the totals it changes beside
+    the older ones, and a batch replayed after a failure starts from those
+    stored before it, so no event counts twice; it rewrites the same alerts
+    under ``alerts/batch_id=<n>``.
     """
     sink = first_delivery_stage(spark, base_dir, work_dir)
     ev = valid_stream(spark, base_dir, stream_first_deliveries(spark, sink)).select(
@@ -248,18 +247,11 @@ def quantity_alerts_job(
     zero = F.lit(0).cast(QTY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", _bucket("account_id", buckets))
         if table_exists(spark, state_path):
-            touched = batch.select("bucket").distinct()
-            current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
+            current = state_before(spark, state_path, keys, batch_id)
         else:
             current = spark.createDataFrame([], ALERT_STATE_SCHEMA)
-        replay = F.col("last_batch") == F.lit(batch_id)
-        prior = current.select(
-            *keys,
-            F.when(replay, F.col("prev_total")).otherwise(F.col("total")).alias("_base"),
-            F.when(replay, F.col("prev_alerted")).otherwise(F.col("alerted")).alias("_base_alerted"),
-        )
+        prior = current.select(*keys, F.col("total").alias("_base"), F.col("alerted").alias("_base_alerted"))
         rows = batch.join(prior, keys, "left").where(~F.coalesce(F.col("_base_alerted"), F.lit(False)))
         run = running_total(
             rows, keys, "ingested_at", ["event_id"], "quantity", total_name="_in_batch"
@@ -274,11 +266,12 @@ def quantity_alerts_job(
                 F.col("_a.ingested_at").alias("alert_ingested_at"),
                 F.col("_a._running").alias("running_quantity"),
             )
-        ).checkpoint()
-        first_hit.write.mode("overwrite").parquet(os.path.join(alerts_dir, f"batch_id={batch_id}"))
+        )
+        write_changes(first_hit, alerts_dir, batch_id)
+        stored = spark.read.schema(ALERT_SCHEMA).parquet(os.path.join(alerts_dir, f"batch_id={batch_id}"))
 
-        sums = batch.groupBy(*keys, "bucket").agg(F.sum("quantity").alias("_b"))
-        fired = first_hit.select(*keys, F.lit(True).alias("_fired"))
+        sums = batch.groupBy(*keys).agg(F.sum("quantity").alias("_b"))
+        fired = stored.select(*keys, F.lit(True).alias("_fired"))
         changed = (
             sums.join(prior, keys, "left")
             .join(fired, keys, "left")
@@ -286,17 +279,11 @@ def quantity_alerts_job(
                 *keys,
                 (F.coalesce(F.col("_base"), zero) + F.col("_b")).cast(QTY).alias("total"),
                 (F.coalesce(F.col("_base_alerted"), F.lit(False)) | F.coalesce(F.col("_fired"), F.lit(False))).alias("alerted"),
-                F.coalesce(F.col("_base"), zero).cast(QTY).alias("prev_total"),
-                F.coalesce(F.col("_base_alerted"), F.lit(False)).alias("prev_alerted"),
-                F.lit(batch_id).cast("bigint").alias("last_batch"),
-                "bucket",
             )
         )
-        unchanged = current.join(sums.select(*keys), keys, "left_anti")
-        merged = unchanged.unionByName(changed).checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            state_path
-        )
+        if stores_whole_state(batch_id):
+            changed = changed.unionByName(current.join(sums, keys, "left_anti"))
+        write_changes(changed, state_path, batch_id)
 
     writer = (
         ev.writeStream.option("checkpointLocation", os.path.join(work_dir, "chk_alerts"))
@@ -316,37 +303,25 @@ def stream_quantity_alerts(spark: SparkSession, base_dir: str, threshold: int =
 
 # -- change feed --------------------------------------------------------------
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def change_feed_merge_job(
-    spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 100, buckets: int = 64
-) -> str:
-    """Apply the account change feed as a stream to an accounts table in place.
+def change_feed_merge_job(spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 100) -> str:
+    """Apply the account change feed as a stream to an accounts table.
 
-    The table keeps tombstones and is partitioned by a hash bucket of
-    ``account_id``.  Each micro-batch reads only the buckets its changes
-    touch, applies them (a max-upsert), and overwrites just those buckets.
-    The upsert is idempotent and order-free, so a batch replayed after a
-    failure, even over partly rewritten buckets, leaves the same table, and
+    The table starts as the snapshot and keeps tombstones.  Each micro-batch
+    applies its changes (a max-upsert) to the accounts they name and stores
+    those beside the older rows.  The upsert is idempotent and order-free,
+    so a batch replayed after a failure leaves the same table, and
     redelivered changes are harmless.
     """
-    table = os.path.join(work_dir, "accounts")
-    if not table_exists(spark, table):
-        snapshot_state(read_table(spark, base_dir, "accounts")).withColumn(
-            "bucket", _bucket("account_id", buckets)
-        ).write.mode("overwrite").partitionBy("bucket").parquet(table)
+    table, key = os.path.join(work_dir, "accounts"), ["account_id"]
+    if not table_exists(spark, os.path.join(table, "batch_id=0")):
+        write_changes(snapshot_state(read_table(spark, base_dir, "accounts")), table, -1)
     changes = stream_table(spark, base_dir, "account_changes", max_files_per_trigger=max_files)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", _bucket("account_id", buckets))
-        touched = batch.select("bucket").distinct()
-        current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-        merged = apply_changes(current, batch).withColumn("bucket", _bucket("account_id", buckets))
-        merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(table)
+        current = state_before(spark, table, key, batch_id)
+        if not stores_whole_state(batch_id):
+            current = current.join(batch, key, "left_semi")
+        write_changes(apply_changes(current, batch), table, batch_id)
 
     writer = (
         changes.writeStream.option("checkpointLocation", os.path.join(work_dir, "chk_changes"))
@@ -358,7 +333,7 @@ def change_feed_merge_job(
 
 def latest_accounts(spark: SparkSession, table: str) -> DataFrame:
     """The live (not deleted) accounts of the merged table."""
-    return spark.read.parquet(table).where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
+    return read_latest(spark, table, ["account_id"]).where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
 
 
 def stream_change_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:

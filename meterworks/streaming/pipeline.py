@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.text import norm_lower
 from meterworks.plans.ingest import KNOWN_METERS, delivery_rank_struct
+from meterworks.sources.sinks import read_latest
 from meterworks.sources.tables import read_table, stream_table, table_exists
 
 # The stream jobs use only narrow columns; attrs, tags and payload are never
@@ -103,29 +104,16 @@ def valid_stream(spark: SparkSession, base_dir: str, firsts: DataFrame) -> DataF
     )
 
 
-def upsert_partitions(
-    batch: DataFrame,
-    table_path: str,
-    keys: list[str],
-    partition_col: str,
-) -> None:
-    """Replace the rows of ``keys`` found in ``batch`` inside ``table_path``.
-
-    Only the partitions the batch touches are read and rewritten (dynamic
-    partition overwrite).  Rows carry full values, not deltas, so replaying
-    a batch rewrites the same rows.  The merged rows are materialised with a
-    reliable checkpoint first because Spark cannot overwrite a path it is
-    still reading.
-    """
-    spark = batch.sparkSession
-    if table_exists(spark, table_path):
-        parts = batch.select(partition_col).distinct()
-        old = spark.read.parquet(table_path).join(parts, partition_col, "left_semi")
-        kept = old.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch.select(*old.columns))
-    else:
-        merged = batch
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        partition_col
-    ).parquet(table_path)
+# State tables are stored whole every so many batches, so a batch reads only
+# what changed since then.
+WHOLE_EVERY = 50
+
+
+def state_before(spark: SparkSession, path: str, keys: list[str], batch_id: int) -> DataFrame:
+    """The state table at ``path`` as it was before ``batch_id``, also when that batch is replayed."""
+    since = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+    return read_latest(spark, path, keys, since, batch_id)
+
+
+def stores_whole_state(batch_id: int) -> bool:
+    return batch_id % WHOLE_EVERY == 0

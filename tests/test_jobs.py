@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows
-from meterworks.plans import accounts, arrivals, billing, ingest, usage
+from meterworks.plans import accounts, arrivals, billing, ingest, timelines, usage
 from meterworks.sources.tables import read_table, table_exists
 from meterworks.streaming import jobs
 from meterworks.streaming.pipeline import first_delivery_stage
@@ -97,13 +97,35 @@ def test_write_merged_accounts_rerun_leaves_table_unchanged(spark, scratch):
     base = data_dir(SF)
     table = os.path.join(scratch, "accounts")
     accounts.write_merged_accounts(spark, base, table)
-    first = spark.read.parquet(table).collect()
+    first = spark.read.parquet(table).drop("batch_id").collect()
     accounts.write_merged_accounts(spark, base, table)
-    assert_same_rows(spark.read.parquet(table).collect(), first)
-    live = spark.read.parquet(table).where(~F.col("deleted")).select(*accounts.ACCOUNT_COLUMNS)
+    assert_same_rows(spark.read.parquet(table).drop("batch_id").collect(), first)
+    # A stop while the table was first written: some rows are missing.
+    parts = sorted(f for f in os.listdir(os.path.join(table, "batch_id=0")) if f.startswith("part-"))
+    os.remove(os.path.join(table, "batch_id=0", parts[0]))
+    accounts.write_merged_accounts(spark, base, table)
+    live = accounts.read_merged_accounts(spark, table).where(~F.col("deleted")).select(*accounts.ACCOUNT_COLUMNS)
     assert_same_rows(live.collect(), accounts.merge_account_changes(spark, base).collect())
 
 
+def test_of_changes_with_one_seq_the_earliest_delivery_counts(spark):
+    # Made-up deliveries of one account's changes; the names tell them apart.
+    rows = [
+        (1, 7, 5, "2026-03-02 00:00:09", "late"), (3, 7, 5, "2026-03-02 00:00:01", "higher id"),
+        (2, 7, 5, "2026-03-02 00:00:01", "wins"), (9, 7, 4, "2026-03-01 00:00:00", "older"),
+    ]
+    feed = spark.createDataFrame(rows, "change_id bigint, account_id bigint, seq bigint, r string, account_name string")
+    missing = [F.lit(None).cast("string").alias(c) for c in ("email", "plan", "country", "currency", "status")]
+    changes = feed.select(
+        "*", F.col("r").cast("timestamp").alias("received_at"), F.lit("U").alias("op"), *missing,
+        F.lit(None).cast("bigint").alias("parent_account_id"), F.lit(None).cast("decimal(18,2)").alias("credit_limit"),
+    )
+    state = accounts.snapshot_state(read_table(spark, data_dir(SF), "accounts").limit(0))
+    for change in (1, 2, 3, 9):  # one by one, as a stream may bring them
+        state = accounts.apply_changes(state, changes.where(F.col("change_id") == change))
+    assert [r["account_name"] for r in state.collect()] == ["wins"]
+
+
 def test_history_write_takes_in_late_changes(spark, scratch):
     # The real feed in two parts; the second holds changes older than the first's.
     base, table = os.path.join(scratch, "in"), os.path.join(scratch, "history")
@@ -163,7 +185,7 @@ def test_stream_restart_with_new_input_counts_each_event_once(spark, scratch):
     pq.write_table(table.slice(cut), os.path.join(feed, "part-1.parquet"))
     out = jobs.hourly_usage_job(spark, base, work)
     jobs.hourly_usage_job(spark, base, work)
-    got = spark.read.parquet(out).drop("window_date").collect()
+    got = jobs.read_hourly_usage(spark, out).select("window_start", "window_end", "account_id", "meter", "events", "quantity").collect()
     clean = ingest.clean_events(spark, base)
     want = clean.groupBy(F.window("event_time", "1 hour").alias("w"), "account_id", "meter").agg(
         F.count(F.lit(1)).alias("events"), F.sum("quantity").cast("decimal(38,6)").alias("quantity")
@@ -229,7 +251,7 @@ def test_session_stream_merges_sessions_across_restarts(spark, scratch, duck_fac
 
 
 def test_reports_over_stored_clean_table_match_raw(spark, scratch):
-    from meterworks.plans import payloads, timelines
+    from meterworks.plans import payloads
     from meterworks.plans.ingest import CLEAN_TABLE_CONF
 
     base = data_dir("odd")
@@ -306,9 +328,7 @@ def test_incremental_run_redone_after_stop_counts_once(spark, scratch):
     os.remove(os.path.join(state.progress, newest))
     assert arrivals.last_boundary(spark, state)[0] == 0
     arrivals.update_daily_usage(spark, base, state, last)
-    got = spark.read.parquet(state.report).select(
-        "account_id", "meter", "event_date", "events", "quantity", "mtd_quantity"
-    ).collect()
+    got = arrivals.read_daily_usage(spark, state).collect()
     assert_same_rows(got, usage.daily_usage_report(spark, base).collect())
 
 
@@ -318,7 +338,7 @@ def test_stream_jobs_share_one_first_delivery_stage(spark, scratch, duck_factory
     hourly = jobs.hourly_usage_job(spark, base, work)
     sessions = jobs.sessions_job(spark, base, work)
     duck = duck_factory(base)
-    assert_same_rows(spark.read.parquet(hourly).drop("window_date").collect(), duck.execute(jobs.STREAM_USAGE_HOURLY_SQL).fetchall())
+    assert_same_rows(jobs.read_hourly_usage(spark, hourly).collect(), duck.execute(jobs.STREAM_USAGE_HOURLY_SQL).fetchall())
     assert_same_rows(jobs.read_sessions(spark, sessions).collect(), duck.execute(jobs.STREAM_SESSIONS_SQL).fetchall())
     assert sorted(d for d in os.listdir(os.path.join(work, "first_deliveries")) if d.startswith("batch_id=")) == ["batch_id=0"]
 
@@ -393,3 +413,24 @@ def test_first_deliveries_survive_a_stop_before_the_commit(spark, scratch, half_
     got = spark.read.parquet(first_delivery_stage(spark, base, work))
     want = read_table(spark, base, "meter_events").select("event_id").distinct().count()
     assert got.count() == got.select("event_id").distinct().count() == want
+
+
+@pytest.mark.parametrize("query", [ingest.ingest_meter_events, timelines.running_usage_per_account])
+def test_joins_split_the_rows_of_a_very_active_account(spark, query):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = query(spark, data_dir("sf0.01"))
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
