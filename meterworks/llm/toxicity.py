@@ -112,9 +112,9 @@ def train_toxicity(
     labelled: DataFrame,
     bits: int = 20,
     epochs: int = 3,
-    alpha: float = 1.0,
+    alpha: float = 2.0,
     beta: float = 1.0,
-    l1: float = 10.0,
+    l1: float = 15.0,
     l2: float = 0.0,
 ) -> ToxicityModel:
     """Fit a model to ``labelled`` (``text``, ``toxic`` 0 or 1).
