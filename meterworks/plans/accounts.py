@@ -118,17 +118,25 @@ def merge_account_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged.where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
 
 
+def deleted_accounts(changes: DataFrame) -> DataFrame:
+    """Accounts whose change to apply is a D, and when it was committed (``deleted_at``)."""
+    last = changes.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.max(F.struct(_change_struct().alias("change"), "changed_at")).alias("_last")
+    )
+    return last.where("_last.change.op = 'D'").select("account_id", F.col("_last.changed_at").alias("deleted_at"))
+
+
 _FIRST_CHANGES_SQL = f"""
 SELECT * FROM account_changes
 QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY {CHANGE_ORDER_SQL}) = 1
 """
 
-_MAX_CHANGE_ORDER_SQL = "seq DESC NULLS LAST, received_at NULLS LAST, change_id NULLS LAST, op DESC NULLS LAST, " + ", ".join(f"{c} DESC NULLS LAST" for c in IMAGE)
+LAST_CHANGE_ORDER_SQL = "seq DESC NULLS LAST, received_at NULLS LAST, change_id NULLS LAST, op DESC NULLS LAST, " + ", ".join(f"{c} DESC NULLS LAST" for c in IMAGE)
 
 MERGE_ACCOUNT_CHANGES_SQL = f"""
 WITH c AS (
   SELECT * FROM account_changes
-  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {_MAX_CHANGE_ORDER_SQL}) = 1
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {LAST_CHANGE_ORDER_SQL}) = 1
 )
 SELECT coalesce(c.account_id, a.account_id) AS account_id,
   CASE WHEN c.seq IS NULL THEN a.account_name ELSE c.account_name END AS account_name,

@@ -8,6 +8,8 @@ exact, and only the final amount is rounded (half away from zero).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -366,3 +368,96 @@ def bill_usage_by_plan_version(
         F.round(F.sum("amount"), 2).cast("decimal(38,2)").alias("amount"),
         F.count(F.when(F.col("price_id").isNull(), 1)).alias("unpriced_events"),
     )
+
+
+def outage_credit_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage inside outages of its region and meter, priced, as the basis of service credits.
+
+    One line per account and meter.  Each event meets all outages of its
+    region at once, as an array, so one inside several outages counts once.
+    """
+    outage = F.struct("outage_id", F.col("meter").alias("on_meter"), "started_at", "ended_at")
+    by_region = _outages(spark, base_dir).groupBy("_region").agg(F.collect_list(outage).alias("_outages"))
+    # The outage log is a fixed-size list (tens of rows).
+    near = events_with_plan(spark, base_dir).join(F.broadcast(by_region), F.col("region") == F.col("_region"))
+    hits = F.filter(
+        "_outages",
+        lambda o: (o["on_meter"].isNull() | (o["on_meter"] == F.col("meter")))
+        & (o["started_at"] <= F.col("event_time"))
+        & (o["ended_at"].isNull() | (F.col("event_time") < o["ended_at"])),
+    )
+    hit = near.withColumn("_hits", hits["outage_id"]).drop("_outages", "_region").where(F.size("_hits") > 0)
+    return priced_events(spark, base_dir, hit).groupBy("account_id", "meter", "currency").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_hits")))).alias("outage_ids"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum("quantity").cast("decimal(38,6)").alias("quantity"),
+        F.round(F.sum("amount"), 2).cast("decimal(38,2)").alias("amount"),
+        F.count(F.when(F.col("price_id").isNull(), 1)).alias("unpriced_events"),
+    )
+
+
+OUTAGE_CREDIT_NOTES_SQL = with_clean(_PRICED_SQL + """
+, hits AS (
+  SELECT c.event_id, o.outage_id FROM clean c JOIN outages o
+    ON c.region = lower(trim(o.region, ' ' || chr(9) || chr(10) || chr(13)))
+   AND (o.meter IS NULL OR c.meter = o.meter)
+   AND o.started_at <= c.event_time AND (o.ended_at IS NULL OR c.event_time < o.ended_at)
+), ids AS (
+  SELECT account_id, meter, list_sort(list(DISTINCT outage_id)) AS outage_ids
+  FROM hits JOIN priced USING (event_id) GROUP BY ALL
+), lines AS (
+  SELECT account_id, meter, currency, count(*) AS events, sum(quantity) AS quantity, round(sum(amount), 2) AS amount,
+    count(*) FILTER (WHERE price_id IS NULL) AS unpriced_events
+  FROM priced WHERE event_id IN (SELECT event_id FROM hits) GROUP BY ALL
+)
+SELECT account_id, meter, currency, outage_ids, events, CAST(quantity AS DECIMAL(38,6)) AS quantity,
+  CAST(amount AS DECIMAL(38,2)) AS amount, unpriced_events
+FROM lines JOIN ids USING (account_id, meter)
+""")
+
+
+def invoice_late_adjustments(spark: SparkSession, base_dir: str, month: tuple[str, str] = MARCH_2026) -> DataFrame:
+    """What usage that arrived after the month's invoices closed changes on each invoice line.
+
+    Invoices close when the month ends.  Adding the adjustments to the lines
+    as they were invoiced gives ``bill_usage_monthly``; lines without late
+    usage aren't listed.
+    """
+    ev = events_with_plan(spark, base_dir).where(within(*month))
+    late = F.coalesce(F.col("ingested_at") >= F.lit(month[1]).cast("timestamp"), F.lit(False))
+    rounded = lambda amount: F.coalesce(F.round(F.sum(amount), 2), F.lit(0)).cast("decimal(38,2)")
+    lines = priced_events(spark, base_dir, ev).groupBy("account_id", "meter", "currency").agg(
+        F.count(F.when(late, 1)).alias("late_events"),
+        F.sum(F.when(late, F.col("quantity"))).cast("decimal(38,6)").alias("late_quantity"),
+        rounded(F.when(~late, F.col("amount"))).alias("invoiced_amount"),
+        rounded(F.col("amount")).alias("final_amount"),
+    )
+    return lines.where("late_events > 0").withColumn(
+        "adjustment", (F.col("final_amount") - F.col("invoiced_amount")).cast("decimal(38,2)")
+    )
+
+
+INVOICE_LATE_ADJUSTMENTS_SQL = with_clean(_PRICED_SQL + """
+, lines AS (
+  SELECT account_id, meter, currency,
+    count(*) FILTER (WHERE ingested_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00') AS late_events,
+    sum(quantity) FILTER (WHERE ingested_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00') AS late_quantity,
+    coalesce(round(sum(amount) FILTER (WHERE ingested_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'), 2), 0) AS invoiced,
+    coalesce(round(sum(amount), 2), 0) AS final
+  FROM priced
+  WHERE event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  GROUP BY ALL
+)
+SELECT account_id, meter, currency, late_events, CAST(late_quantity AS DECIMAL(38,6)) AS late_quantity,
+  CAST(invoiced AS DECIMAL(38,2)) AS invoiced_amount, CAST(final AS DECIMAL(38,2)) AS final_amount,
+  CAST(final - invoiced AS DECIMAL(38,2)) AS adjustment
+FROM lines WHERE late_events > 0
+""")
+
+
+def write_late_adjustments(
+    spark: SparkSession, base_dir: str, out_path: str, month: tuple[str, str] = MARCH_2026
+) -> None:
+    """Write one month's adjustments to a table of their own; a rerun replaces that month's, even by none."""
+    lines = invoice_late_adjustments(spark, base_dir, month)
+    lines.write.mode("overwrite").parquet(os.path.join(out_path, f"billing_month={month[0][:7]}"))

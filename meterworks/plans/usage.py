@@ -400,3 +400,49 @@ FROM meter_events
 GROUP BY event_id, account_id, meter, quantity, event_time, ingested_at, region, source, attrs, tags, payload
 HAVING count(*) > 1
 """
+
+
+def conflicting_event_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events whose deliveries contradict each other in account, meter, quantity or time.
+
+    A field is in disagreement if it has different values, or a value in one
+    delivery and none in another.  Extremes and counts tell both, so no
+    delivery is kept while grouping.
+    """
+    raw = read_table(spark, base_dir, "meter_events")
+    fields = {"account_id": F.col("account_id"), "meter": norm_lower("meter"), "quantity": F.col("quantity"), "event_time": F.col("event_time")}
+    differs = [
+        F.when((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))), F.lit(name))
+        for name, c in fields.items()
+    ]
+    return (
+        raw.groupBy("event_id")
+        .agg(
+            F.array_compact(F.array(*differs)).alias("differing"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("quantity").alias("min_quantity"),
+            F.max("quantity").alias("max_quantity"),
+            F.min("ingested_at").alias("first_received"),
+            F.max("ingested_at").alias("last_received"),
+        )
+        .where(F.size("differing") > 0)
+    )
+
+
+CONFLICTING_EVENT_DELIVERIES_SQL = """
+WITH e AS (
+  SELECT *, lower(trim(meter, ' ' || chr(9) || chr(10) || chr(13))) AS m FROM meter_events
+), f AS (
+  SELECT event_id, count(*) AS deliveries, min(quantity) AS min_quantity, max(quantity) AS max_quantity,
+    min(ingested_at) AS first_received, max(ingested_at) AS last_received,
+    list_filter([
+      CASE WHEN count(DISTINCT account_id) + max(CAST(account_id IS NULL AS INT)) > 1 THEN 'account_id' END,
+      CASE WHEN count(DISTINCT m) + max(CAST(m IS NULL AS INT)) > 1 THEN 'meter' END,
+      CASE WHEN count(DISTINCT quantity) + max(CAST(quantity IS NULL AS INT)) > 1 THEN 'quantity' END,
+      CASE WHEN count(DISTINCT event_time) + max(CAST(event_time IS NULL AS INT)) > 1 THEN 'event_time' END
+    ], lambda x: x IS NOT NULL) AS differing
+  FROM e GROUP BY event_id
+)
+SELECT event_id, differing, deliveries, min_quantity, max_quantity, first_received, last_received
+FROM f WHERE len(differing) > 0
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows
-from meterworks.plans import accounts, arrivals, billing, ingest, timelines, usage
+from meterworks.plans import accounts, arrivals, billing, capacity, erasure, ingest, timelines, usage
 from meterworks.sources.tables import read_table, table_exists
 from meterworks.streaming import jobs
 from meterworks.streaming.pipeline import first_delivery_stage
@@ -434,3 +434,41 @@ def test_joins_split_the_rows_of_a_very_active_account(spark, query):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_closed_invoices_and_late_adjustments_make_the_month(spark, scratch):
+    base, out = data_dir("sf0.01"), os.path.join(scratch, "adjustments")
+    for _ in range(2):
+        billing.write_late_adjustments(spark, base, out)
+    stored = spark.read.parquet(out)
+    lines = {(r["account_id"], r["meter"]): r["amount"] or 0 for r in billing.bill_usage_monthly(spark, base).collect()}
+    rows = stored.collect()
+    assert rows and len({(r["account_id"], r["meter"]) for r in rows}) == len(rows)
+    for r in rows:
+        assert r["late_events"] > 0
+        assert r["invoiced_amount"] + r["adjustment"] == lines[r["account_id"], r["meter"]]
+
+
+def test_forecast_beats_repeating_last_week(spark):
+    base = data_dir("sf0.01")
+    rows = capacity.forecast_hourly_load(spark, base).collect()
+    week = dt.timedelta(days=7)
+    counted = ingest.clean_events(spark, base).groupBy("region", F.date_trunc("hour", "event_time").alias("t")).count()
+    came = {(r["region"], r["t"]): r["count"] for r in counted.collect()}
+    ours = sum((r["forecast"] - r["actual"]) ** 2 for r in rows)
+    repeated = sum((came.get((r["region"], r["hour_start"] - week), 0) - r["actual"]) ** 2 for r in rows)
+    assert len(rows) == 168 * len({r["region"] for r in rows})
+    assert ours < repeated
+
+
+def test_erasure_leaves_nothing_and_changes_no_invoice(spark, scratch):
+    base = data_dir("odd")
+    erasure.write_erased_tables(spark, base, scratch)
+    shutil.copy(os.path.join(base, "price_book.parquet"), scratch)
+    before = erasure.erase_deleted_accounts(spark, base).collect()
+    after = erasure.erase_deleted_accounts(spark, scratch).collect()
+    assert {(r["account_id"], r["deleted_at"]) for r in after} == {(r["account_id"], r["deleted_at"]) for r in before}
+    assert any(r["event_rows"] for r in before) and any(r["account_rows"] for r in before)
+    assert not any(r["account_rows"] or r["change_rows"] or r["event_rows"] for r in after)
+    for report in (accounts.merge_account_changes, billing.bill_usage_monthly):
+        assert_same_rows(report(spark, scratch).collect(), report(spark, base).collect())

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same_rows
 from conftest import data_dir
-from meterworks.plans import accounts, arrivals, billing, ingest, orders, payloads, timelines, usage
+from meterworks.plans import accounts, arrivals, billing, capacity, erasure, ingest, orders, payloads, timelines, usage
 from meterworks.streaming import jobs
 
 CASES = [
@@ -54,6 +54,11 @@ CASES = [
     (billing.outage_overlaps, billing.OUTAGE_OVERLAPS_SQL),
     (billing.credit_limit_breaches, billing.CREDIT_LIMIT_BREACHES_SQL),
     (billing.bill_usage_by_plan_version, accounts.BILL_USAGE_BY_PLAN_VERSION_SQL),
+    (billing.outage_credit_notes, billing.OUTAGE_CREDIT_NOTES_SQL),
+    (billing.invoice_late_adjustments, billing.INVOICE_LATE_ADJUSTMENTS_SQL),
+    (usage.conflicting_event_deliveries, usage.CONFLICTING_EVENT_DELIVERIES_SQL),
+    (capacity.forecast_hourly_load, capacity.FORECAST_HOURLY_LOAD_SQL),
+    (erasure.erase_deleted_accounts, erasure.ERASE_DELETED_ACCOUNTS_SQL),
     (accounts.merge_account_changes, accounts.MERGE_ACCOUNT_CHANGES_SQL),
     (accounts.account_history, accounts.ACCOUNT_HISTORY_SQL),
     (accounts.asof_event_plan, accounts.ASOF_EVENT_PLAN_SQL),
