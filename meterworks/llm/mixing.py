@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     ``rates`` has ``source`` and ``rate``; sources it doesn't list are left
     out.  Null is a source like any other.  Returns the columns of ``docs``
-    and ``copy``, from 1.  Rows equal in ``doc_id`` and text are repeated
+    and ``copy``, from 1, which replaces a column of that name.  Rows equal in ``doc_id`` and text are repeated
     equally often.
     """
     known = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
         .withColumn("_place", F.xxhash64(F.lit(seed + 1), "copy", *key))
     )
-    return copies.repartitionByRange("_place").sortWithinPartitions("_place").select(*docs.columns, "copy")
+    return copies.repartitionByRange("_place").sortWithinPartitions("_place").select(*[c for c in docs.columns if c != "copy"], "copy")
 
 
 def mix_to_target(docs: DataFrame, exponent: float = 0.7) -> DataFrame:

@@ -96,11 +96,12 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     Rows equal in ``doc_id`` and text are one document.  All texts without
     words form one group.
     """
-    kept = materialise(group_by_simhash(docs, shingle, distance).select("first_id", "first_key").distinct(), "kept")
+    firsts = group_by_simhash(docs, shingle, distance).select(F.col("first_id").alias("_first_id"), F.col("first_key").alias("_first_key"))
+    kept = materialise(firsts.distinct(), "kept")
     key = F.xxhash64("text")
     return (
         docs.withColumn("_key", key)
-        .join(kept, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("_key") == F.col("first_key")), "left_semi")
+        .join(kept, F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_key") == F.col("_first_key")), "left_semi")
         .dropDuplicates(["doc_id", "_key"])
         .select(*docs.columns)
     )
