@@ -23,6 +23,8 @@ from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table
 
 PLACE = ["doc_id", "text_key", "line"]
+# Bits of the filter over changed texts, in rows of 2 ** 15: 8 MB in all, whatever the number of texts.
+FILTER_BITS, ROW_BITS = 26, 15
 
 
 def line_rows(min_words: int):
@@ -102,14 +104,29 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         width *= 2
 
 
+def mark_listed(rows: DataFrame, key: str, listed: DataFrame, listed_key: str) -> DataFrame:
+    """Add ``_listed``: false only for rows whose ``key`` surely isn't in the table ``listed``.
+
+    A bitmap over hashes answers, without a shuffle.  The more keys there
+    are, the more rows it takes for listed ones.
+    """
+    slot = lambda name: F.shiftrightunsigned(F.xxhash64(name), 64 - FILTER_BITS)
+    row, bit = lambda name: F.shiftright(slot(name), ROW_BITS), lambda name: slot(name) % (1 << ROW_BITS)
+    bitmap = listed.groupBy(row(listed_key).alias("_row")).agg(F.bitmap_construct_agg(bit(listed_key)).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit(key) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit(key) % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(bitmap), row(key) == F.col("_row"), "left").withColumn("_listed", found).drop("_row", "_bits")
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete every run of whole lines that came before and holds ``min_words`` words or more.
 
     Keeps all rows and columns of ``docs`` and adds ``removed``, the runs
     taken out of ``text`` as (``start``, ``end``) line numbers from 0, end
-    exclusive; null where nothing was.  A text that is all copies becomes
-    empty; a null text stays null.  Of a run that repeats itself at once,
-    the lines before its first repetition stay.
+    exclusive; null where nothing was.  A column of that name is replaced.
+    A text that is all copies becomes empty; a null text stays null.  Of a
+    run that repeats itself at once, the lines before its first repetition
+    stay.
     """
     text_rows = Window.partitionBy("doc_id", "text_key").orderBy("line", "end")
     runs = repeated_runs(docs, min_words).withColumn("end", F.col("line") + F.col("span"))
@@ -119,19 +136,21 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         apart.withColumn("part", F.sum("apart").over(text_rows.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "text_key", "part").agg(F.min("line").alias("start"), F.max("end").alias("end"))
         .groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_removed"))
     )
     removed = materialise(merged, "removed")
     kept = F.filter(
-        F.split("text", "\n"), lambda line, n: ~F.exists("removed", lambda r: (n >= r["start"]) & (n < r["end"]))
+        F.split("text", "\n"), lambda line, n: ~F.exists("_removed", lambda r: (n >= r["start"]) & (n < r["end"]))
     )
-    rows = docs.withColumn("_text_key", F.xxhash64("text"))
-    return rows.join(
-        removed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key")), "left"
-    ).select(
-        *[F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else c for c in docs.columns],
-        "removed",
+    columns = [c for c in docs.columns if c != "removed"]
+    # Most texts stay as they are; only those that may change are shuffled to meet their runs.
+    rows = mark_listed(docs.withColumn("_text_key", F.xxhash64("text")), "_text_key", removed, "_key")
+    same_text = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key"))
+    changed = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    met = rows.where("_listed").join(removed, same_text, "left").select(
+        *[changed if c == "text" else c for c in columns], F.col("_removed").alias("removed")
     )
+    return rows.where("NOT _listed").select(*columns).unionByName(met, allowMissingColumns=True)
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -228,3 +228,11 @@ def test_simhash_groups_equal_brute_force(spark, odd):
     assert kept.columns == odd.columns
     assert Counter(r["text"] for r in kept.collect()) == {None: 1, "one two three four": 1, ODD[7][1]: 1, ODD[8][1]: 1}
     assert simhash_dedup.drop_near_copies(odd.limit(0)).count() == 0
+
+
+def test_columns_named_like_those_that_operators_add(odd):
+    docs = odd.withColumns({name: F.lit(1) for name in ("removed", "copy", "first_id", "line", "rate", "id")})
+    assert sorted(line_dedup.remove_repeated_lines(docs, 4).columns) == sorted(docs.columns)
+    assert sorted(mixing.mix_to_target(docs).columns) == sorted(docs.columns)
+    assert simhash_dedup.drop_near_copies(docs).count() == 4
+    assert line_dedup.remove_repeated_lines(docs, 4).count() == len(ODD)
