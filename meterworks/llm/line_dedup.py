@@ -23,8 +23,8 @@ from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table
 
 PLACE = ["doc_id", "text_key", "line"]
-# Bits of the filter over changed texts, in rows of 2 ** 15: 8 MB in all, whatever the number of texts.
-FILTER_BITS, ROW_BITS = 26, 15
+# Size of the filter over changed texts: at most 2 ** 18 numbers of 64 bits, whatever the number of texts.
+FILTER_BITS = 24
 
 
 def line_rows(min_words: int):
@@ -111,11 +111,11 @@ def mark_listed(rows: DataFrame, key: str, listed: DataFrame, listed_key: str) -
     are, the more rows it takes for listed ones.
     """
     slot = lambda name: F.shiftrightunsigned(F.xxhash64(name), 64 - FILTER_BITS)
-    row, bit = lambda name: F.shiftright(slot(name), ROW_BITS), lambda name: slot(name) % (1 << ROW_BITS)
-    bitmap = listed.groupBy(row(listed_key).alias("_row")).agg(F.bitmap_construct_agg(bit(listed_key)).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (bit(key) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = F.coalesce(F.getbit(byte, (bit(key) % 8).cast("int")) == 1, F.lit(False))
-    return rows.join(F.broadcast(bitmap), row(key) == F.col("_row"), "left").withColumn("_listed", found).drop("_row", "_bits")
+    word, bit = lambda name: F.shiftright(slot(name), 6), lambda name: (slot(name) % 64).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit(listed_key))
+    words = listed.groupBy(word(listed_key).alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    found = F.coalesce(F.getbit("_bits", bit(key)) == 1, F.lit(False))
+    return rows.join(F.broadcast(words), word(key) == F.col("_word"), "left").withColumn("_listed", found).drop("_word", "_bits")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
