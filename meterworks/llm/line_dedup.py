@@ -28,19 +28,28 @@ FILTER_BITS = 24
 
 
 def line_rows(min_words: int):
-    """One row a line: its id, and the number of lines from it that hold ``min_words`` words (0: too few follow)."""
+    """One row a line: its id, and the runs from it that are to be compared.
+
+    These have ``span`` to ``longest`` lines (0: too few words follow).  The
+    shortest holds ``min_words`` words; longer ones end on lines from which,
+    looking back, no later start holds as many.  So every run of
+    ``min_words`` words is covered by compared runs within it, and a text has
+    at most two of them a line.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, numbers, spans, ids = [], [], [], []
+            counts, numbers, spans, longest, ids = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 lines = text.split("\n")
                 words = np.concatenate([[0], np.cumsum([len(line.split()) for line in lines])])
                 number = np.arange(len(lines))
                 end = np.searchsorted(words, words[:-1] + min_words)
+                last = np.maximum(end, np.append(end[1:], len(words)) - 1)
                 counts.append(len(lines))
                 numbers.append(number)
                 spans.append(np.where(end <= len(lines), end - number, 0))
+                longest.append(np.where(end <= len(lines), last - number, 0))
                 ids += [xxhash.xxh3_128_digest(line.encode()) for line in lines]
             if counts:
                 text_rows = pa.array(np.repeat(np.arange(len(counts)), counts))
@@ -48,9 +57,9 @@ def line_rows(min_words: int):
                     [
                         batch.column("doc_id").take(text_rows), batch.column("text_key").take(text_rows),
                         pa.array(np.concatenate(numbers), pa.int32()), pa.array(np.concatenate(spans), pa.int32()),
-                        pa.array(ids, pa.binary()),
+                        pa.array(np.concatenate(longest), pa.int32()), pa.array(ids, pa.binary()),
                     ],
-                    names=["doc_id", "text_key", "line", "span", "id"],
+                    names=["doc_id", "text_key", "line", "span", "longest", "id"],
                 )
 
     return split
@@ -78,19 +87,20 @@ def with_rank_at(rows: DataFrame, distance: Column, level: DataFrame) -> DataFra
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Runs of lines of at least ``min_words`` words that came before.
 
-    Returns (``doc_id``, ``text_key``, ``line``, ``span``) of each shortest
-    such run: it starts at ``line`` and has ``span`` lines.  Runs overlap
-    where a longer one repeats.  The first copy is that of the smallest
-    ``doc_id``, then the first in its text.
+    Returns (``doc_id``, ``text_key``, ``line``, ``span``) of short runs that
+    together cover each such run whole: one starts at ``line`` and has
+    ``span`` lines.  They overlap where a longer run repeats.  The first copy
+    is that of the smallest ``doc_id``, then the first in its text.
     """
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = texts.mapInArrow(line_rows(min_words), "doc_id long, text_key long, line int, span int, id binary")
+    lines = texts.mapInArrow(line_rows(min_words), "doc_id long, text_key long, line int, span int, longest int, id binary")
     # Rows equal in doc_id and text are one document, not copies of each other.
     level = ranked(materialise(lines, "lines").distinct(), ["id"], "suffixes-1")
     found, width = [], 1
     while True:
         # Two prefixes of this width cover any run of width to 2 * width - 1 lines.
-        runs = level.where(F.col("span").between(width, 2 * width - 1))
+        spans = F.sequence(F.greatest("span", F.lit(width)), F.least("longest", F.lit(2 * width - 1)))
+        runs = level.where((F.col("span") < 2 * width) & (F.col("longest") >= width)).withColumn("span", F.explode(spans)).drop("longest")
         runs = runs.withColumn("last", F.col("rank")) if width == 1 else materialise(with_rank_at(runs, F.col("span") - width, level), "runs")
         interval = ["span", "rank", "last"]
         firsts = materialise(
@@ -98,7 +108,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
             "intervals",
         )
         found.append(runs.join(firsts, interval).where(F.struct(*PLACE) != F.col("first")).select(*PLACE, "span"))
-        if level.where(F.col("span") >= 2 * width).isEmpty():
+        if level.where(F.col("longest") >= 2 * width).isEmpty():
             return reduce(DataFrame.unionByName, found)
         level = ranked(with_rank_at(level, F.lit(width), level), ["rank", "last"], f"suffixes-{2 * width}")
         width *= 2

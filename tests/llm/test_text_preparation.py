@@ -110,7 +110,6 @@ def repeats_by_hand(docs, min_words):
                 if sum(len(x.split()) for x in lines[p:end]) >= min_words:
                     if seen.setdefault(tuple(lines[p:end]), (doc_id, p)) != (doc_id, p):
                         deleted[doc_id].update(range(p, end))
-                    break
     return {k: "\n".join(x for n, x in enumerate(t.split("\n")) if n not in deleted[k]) for k, t in docs}
 
 
@@ -127,6 +126,14 @@ def test_line_dedup_equals_brute_force(spark, odd):
     assert line_dedup.remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_line_dedup_removes_repeated_runs_to_their_last_line(spark):
+    rng = random.Random(9)
+    long, short, own = sentence(rng, 60), sentence(rng, 20), sentence(rng, 9)
+    docs = [(1, f"{long}\n{short}"), (2, f"{long}\n{short}"), (3, f"{own}\n{long}\n{short}\n\n{own}"), (4, short)]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {1: docs[0][1], 2: "", 3: f"{own}\n\n{own}", 4: short}
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark, odd):
     docs = spark.range(997).select(F.col("id").alias("doc_id"), F.lit("x").alias("text")).unionByName(odd.select("doc_id", "text"))
     rows = sharding.assign_shards(docs, 7, 16).collect()
