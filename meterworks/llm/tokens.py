@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How this vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = {"<|endoftext|>": 50256}
 CACHED_WORDS = 200_000
 
 
@@ -32,15 +33,19 @@ class WordIds(dict):
 
     The split pattern never joins a word to the space that follows it, so a
     text whose spaces all stand alone has the ids of its words in a row.
+    With ``special``, the end-of-text mark written in a text is one id of its
+    own; otherwise it is encoded like any other characters.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        self.special = special
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
+        ids = self.bpe.encode(text, allowed_special="all") if self.special else self.bpe.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -70,6 +75,7 @@ def ship_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> No
 def token_bytes(text: Column, tokenizer_dir: str | None = None) -> Column:
     """Ids of ``text``, four bytes each; null and empty texts have none.
 
+    An end-of-text mark written in a text gets its special id.
     ``tokenizer_dir`` holds the vocabulary file and defaults to the
     environment's ``TOKENIZER_DIR``.
     """
@@ -77,7 +83,7 @@ def token_bytes(text: Column, tokenizer_dir: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(SparkFiles.get(VOCABULARY))
+        words = WordIds(SparkFiles.get(VOCABULARY), special=True)
         for texts in batches:
             yield pd.Series([words.encode(t) if t else b"" for t in texts], dtype=object)
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from meterworks.llm import (
     embedding_dedup, exact_dedup, line_dedup, mixing, packing, sharding, simhash_dedup, token_scan, toxicity, url_rules,
 )
-from meterworks.llm.tokens import token_bytes
+from meterworks.llm.tokens import VOCABULARY, WordIds, token_bytes
 from meterworks.sources.tables import stream_table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,11 +40,24 @@ def sentence(rng, n):
 
 def test_token_bytes_equal_the_tokenizer(odd):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     for text, ids in odd.select("text", token_bytes(F.col("text"))).collect():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special", [True, False])
+def test_end_of_text_marks_are_special_only_where_asked(special):
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(10)
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    whole.encode_special_tokens = not special
+    words = WordIds(os.path.join(folder, VOCABULARY), special)
+    # Made-up texts with the mark beside spaces, line ends, words and itself.
+    parts = ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>", " ", " ", "\n", "lime", "'s", "42", "é"]
+    texts = ["a <|endoftext|> b"] + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(2000)]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert (50256 in np.frombuffer(words.encode(texts[0]), "<u4")) == special
+
+
 def test_packed_pieces_rebuild_every_document(odd):
     rows = packing.pack_documents(odd, 64).collect()
     docs = {r["doc_id"]: r["ids"] for r in odd.select("doc_id", token_bytes(F.col("text")).alias("ids")).collect()}
