@@ -41,16 +41,21 @@ def block_edges(width: int, blocks: int) -> np.ndarray:
 
 
 def block_rows(blocks: int):
-    """For each vector one row a block, keyed by the block's first coordinate."""
+    """For each vector one row a block, keyed by the block's first coordinate.
+
+    Short vectors have fewer blocks, each with a larger share of the distance
+    budget; their keys shrink to match, so one radius fits all lengths.
+    """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, same in batch.groupby(batch["v"].map(len)):
                 data = np.stack(same["v"].to_numpy()).astype("<f4")
                 turned, edges = rotated(data), block_edges(width, blocks)
+                scale = ((len(edges) - 1) / blocks) ** 0.5
                 for block in range(len(edges) - 1):
                     yield pd.DataFrame({
-                        "group": width * blocks + block, "key": turned[:, edges[block]], "id": same["id"],
+                        "group": width * blocks + block, "key": turned[:, edges[block]] * scale, "id": same["id"],
                         "weight": same["copies"], "data": [row.tobytes() for row in data],
                     })
 

@@ -227,6 +227,19 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[k]["n_links"] == 0 and got[k]["component_id"] == k and got[k]["kept"] for k, _ in odd_rows)
 
 
+def test_short_vectors_link_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 1)
+    turns = np.arange(40) * np.pi / 20
+    flat = np.stack([np.cos(turns), np.sin(turns)], 1)
+    groups = [flat, np.random.default_rng(11).standard_normal((40, 3))]
+    rows = [(100 * g + k, v.tolist()) for g, x in enumerate(groups) for k, v in enumerate(x.astype(np.float32))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in embedding_dedup.link_embeddings(table).collect()}
+    for g, x in enumerate(groups):
+        u = x / np.linalg.norm(x, axis=1)[:, None]
+        assert [got[100 * g + k] for k in range(40)] == ((u @ u.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_simhash_groups_equal_brute_force(spark, odd):
     rng = random.Random(8)
     docs = [(k, sentence(rng, rng.randint(0, 60))) for k in range(80)]
