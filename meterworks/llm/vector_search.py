@@ -72,25 +72,26 @@ def build_index(vectors: DataFrame, copies: int, links: int = 32, width: int = 6
         .agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("width", F.size("v")),
         "distinct_vectors",
     )
-    shards = nodes.groupBy("width").agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("shards"))
-    dealt = nodes.join(F.broadcast(shards), "width").withColumn("shard", F.pmod(F.xxhash64("v"), "shards").cast("int"))
     # Shards are small in bytes but costly: each gets a task.
     with session_settings(vectors.sparkSession, spark_sql_adaptive_coalescePartitions_enabled="false"):
         return materialise(
-            dealt.select("width", "shard", "v", "ids").groupBy("width", "shard").applyInPandas(index_shard(links, width), INDEX),
+            deal(nodes, "shard", SHARD_ROWS).groupBy("width", "shard").applyInPandas(index_shard(links, width), INDEX),
             "vector_index",
         )
 
 
-def pack_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for width, same in batch.groupby("width"):
-            for k in range(0, len(same), BLOCK_ROWS):
-                part = same.iloc[k : k + BLOCK_ROWS]
-                yield pd.DataFrame({
-                    "width": [width], "block": part["query"].iloc[:1].to_numpy(), "queries": [part["query"].to_numpy()],
-                    "asked": [np.stack(part["v"].to_numpy()).astype("<f4").tobytes()],
-                })
+def deal(rows: DataFrame, part: str, size: int) -> DataFrame:
+    """Number parts of about ``size`` rows of one vector length (``width``) by the vector's hash."""
+    parts = rows.groupBy("width").agg(F.ceil(F.count(F.lit(1)) / size).alias("_parts"))
+    dealt = rows.join(F.broadcast(parts), "width").withColumn(part, F.pmod(F.xxhash64("v"), "_parts").cast("int"))
+    return dealt.drop("_parts")
+
+
+def pack_queries(part: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({
+        "width": part["width"].iloc[:1].to_numpy(), "block": part["block"].iloc[:1].to_numpy(),
+        "queries": [part["query"].to_numpy()], "asked": [np.stack(part["v"].to_numpy()).astype("<f4").tobytes()],
+    })
 
 
 def best_of_shard(nearest: int, search_width: int):
@@ -154,15 +155,19 @@ def search_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, search_w
         F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<float>").alias("v")
     )
     # Equal queries are searched once.
-    distinct = materialise(asked.select("v").distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
-    blocks = distinct.select(F.size("v").alias("width"), "query", "v").mapInPandas(
-        pack_queries, "width int, block long, queries array<long>, asked binary"
+    distinct = materialise(
+        asked.select("v").distinct().withColumn("width", F.size("v")).withColumn("query", F.monotonically_increasing_id()), "queries"
+    )
+    blocks = materialise(
+        deal(distinct, "block", BLOCK_ROWS).groupBy("width", "block")
+        .applyInPandas(pack_queries, "width int, block int, queries array<long>, asked binary"),
+        "query_blocks",
     )
     with session_settings(
         spark, spark_sql_adaptive_coalescePartitions_enabled="false", spark_sql_execution_arrow_maxRecordsPerBatch="4"
     ):
         shards = index.groupBy("width").agg(F.max("shard").alias("last"))
-        sent = materialise(blocks, "query_blocks").join(F.broadcast(shards), "width").withColumn(
+        sent = blocks.join(F.broadcast(shards), "width").withColumn(
             "shard", F.explode(F.sequence(F.lit(0), F.col("last")))
         )
         met = sent.join(index, ["width", "shard"]).repartition("width", "shard", "block")
