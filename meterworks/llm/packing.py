@@ -4,13 +4,15 @@ Only the histogram of piece lengths matters for the plan, and it has at most
 ``capacity`` entries however large the corpus.  The configuration linear
 program asks how often to use each way of filling a sequence so that every
 length is covered; multiplicative weights solve it, with a knapsack dynamic
-program finding the best filling under the current prices.  The fractional
-answer is rounded down and the few pieces left over are packed best fit.
+program finding the best fillings under the current prices.  The fractional
+answer is rounded down and the pieces left over are packed best fit.
 Pieces then take the planned places in parallel.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,69 +27,130 @@ from meterworks.sources.tables import read_table
 SEPARATOR = 2
 
 
-def best_filling(prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """The lengths, with repeats, that fit into a sequence at the highest total price."""
-    best = np.zeros(capacity + 1)
-    taken = np.zeros(capacity + 1, int)
+# Price of leaving one place empty, in places filled: fillings are full wherever lengths allow it.
+WASTE = 20.0
+#: How a sequence is filled: how many pieces of each length.
+Filling = dict[int, int]
+
+
+def best_completions(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For every room up to ``capacity``, the length that the best filling of it takes next; 0 leaves a place empty."""
+    best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
+    usable = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(1, capacity + 1):
-        values = prices[1 : room + 1] + best[room - 1 :: -1]
-        k = int(values.argmax())
-        if values[k] > best[room - 1]:
-            best[room], taken[room] = values[k], k + 1
-        else:
-            best[room] = best[room - 1]
-    filling: dict[int, int] = {}
-    room = capacity
-    while room:
-        if length := int(taken[room]):
-            filling[length] = filling.get(length, 0) + 1
-        room -= length or 1
-    return filling
+        best[room] = best[room - 1] - WASTE
+        if usable[room]:
+            values = prices[: usable[room]] + best[room - lengths[: usable[room]]]
+            k = int(values.argmax())
+            if values[k] > best[room]:
+                best[room], taken[room] = values[k], lengths[k]
+    return taken
 
 
 def solve_configurations(
-    counts: np.ndarray, capacity: int, step: float = 0.25, rate: float = 1.0
-) -> list[tuple[dict[int, int], float]]:
-    """Fillings and how often to use each, fractions allowed, covering ``counts`` exactly.
-
-    A length's price starts at its size and falls by ``exp(-rate)`` as it
-    becomes covered, so lengths that lag behind are sought next.  One step
-    covers at most the share ``step`` of any length.
+    counts: np.ndarray, capacity: int, weights: np.ndarray, rate: float, rounds: int = 40
+) -> list[tuple[Filling, float]]:
+    """Fillings and how often to use each, fractions allowed, so that every length is about covered.
+
+    Each round prices the lengths, and every length asks for the best filling
+    that has it, in proportion to the places it needs.  A length covered
+    more than its pieces need gets cheaper, one that lags behind dearer, by a
+    factor of up to ``exp(rate)`` a round.  ``weights`` has these factors'
+    logarithms and is updated, so that a later call goes on from there.
     """
-    left = counts.astype(float)
-    sizes = np.arange(capacity + 1, dtype=float)
-    used = []
-    while (left > 0).any():
-        covered = 1 - left / np.maximum(counts, 1)
-        prices = np.where(left > 0, sizes * np.exp(-rate * covered), 0.0)
-        filling = best_filling(prices, capacity)
-        lengths, repeats = np.array(list(filling)), np.array(list(filling.values()))
-        times = (np.minimum(left[lengths], np.maximum(counts[lengths] * step, 1)) / repeats).min()
-        left[lengths] -= times * repeats
-        left[left < 1e-6] = 0
-        used.append((filling, times))
-    return used
-
-
-def best_fit(counts: np.ndarray, capacity: int) -> list[dict[int, int]]:
-    """Pack pieces, longest first, each into the fullest sequence that has room."""
-    by_room: list[list[dict[int, int]]] = [[] for _ in range(capacity + 1)]
-    rooms, packed = 0, []  # bit r of rooms: some sequence has r places left
+    lengths = np.flatnonzero(counts)
+    needed = counts[lengths].astype(float)
+    place = np.zeros(capacity + 1, int)
+    place[lengths] = np.arange(len(lengths))
+    used: dict[tuple[int, ...], float] = {}
+    for _ in range(rounds):
+        taken = best_completions(lengths, lengths * np.exp(weights), capacity).tolist()
+        covered = np.zeros(len(lengths))
+        for length, pieces in zip(lengths.tolist(), needed.tolist()):
+            filling, room = [length], capacity - length
+            while room:
+                if taken[room]:
+                    filling.append(taken[room])
+                room -= taken[room] or 1
+            times = pieces * length / capacity / rounds
+            np.add.at(covered, place[filling], times)
+            key = tuple(sorted(filling))
+            used[key] = used.get(key, 0.0) + times
+        weights -= rate * np.clip(covered * rounds / needed - 1, -1, 1)
+    often = sorted(used.items(), key=lambda item: (-item[1], item[0]))
+    return [(dict(Counter(filling)), times) for filling, times in often]
+
+
+def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
+    """Pack pieces, longest first, each into the fullest sequence that has room.
+
+    Sequences filled alike are handled together, so the time depends on the
+    number of lengths, not of pieces.  Returns fillings and their numbers.
+    """
+    groups: dict[int, list[tuple[Filling, int]]] = {}
+    rooms: list[int] = []
+
+    def put(room: int, filling: Filling, times: int) -> None:
+        if times and room not in groups:
+            groups[room] = []
+            insort(rooms, room)
+        if times:
+            groups[room].append((filling, times))
+
     for length in np.flatnonzero(counts)[::-1].tolist():
-        for _ in range(int(counts[length])):
-            fits = rooms >> length
-            if fits:
-                room = length + (fits & -fits).bit_length() - 1
-                sequence = by_room[room].pop()
-                if not by_room[room]:
-                    rooms ^= 1 << room
+        pieces = int(counts[length])
+        while pieces:
+            k = bisect_left(rooms, length)
+            if k < len(rooms):
+                room = rooms[k]
+                filling, times = groups[room].pop()
+                if not groups[room]:
+                    del groups[room], rooms[k]
             else:
-                room, sequence = capacity, {}
-                packed.append(sequence)
-            sequence[length] = sequence.get(length, 0) + 1
-            by_room[room - length].append(sequence)
-            rooms |= 1 << (room - length)
-    return packed
+                room, filling, times = capacity, {}, pieces
+            each = room // length
+            whole = min(times, pieces // each)
+            put(room - each * length, filling | {length: each}, whole)
+            pieces -= whole * each
+            if whole < times and pieces:  # fewer pieces than one more sequence has room for
+                put(room - pieces * length, filling | {length: pieces}, 1)
+                whole, pieces = whole + 1, 0
+            if filling:
+                put(room, filling, times - whole)
+    return [group for same in groups.values() for group in same]
+
+
+def round_configurations(solution: list[tuple[Filling, float]], counts: np.ndarray, capacity: int, share: float) -> list[tuple[Filling, int]]:
+    """Use each filling ``share`` of its times, rounded down, and pack the pieces left over best fit."""
+    left, chosen = counts.copy(), []
+    for filling, times in solution:
+        whole = min(int(times * share + 1e-6), *(int(left[length]) // repeats for length, repeats in filling.items()))
+        if whole:
+            chosen.append((filling, whole))
+            for length, repeats in filling.items():
+                left[length] -= whole * repeats
+    return chosen + best_fit(left, capacity)
+
+
+def fill_sequences(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
+    """The fewest sequences found for all pieces, as fillings and their numbers.
+
+    Large steps find the prices, small ones solve the program from there.
+    Each solution is rounded with more or less left to best fit.  The search ends early when the
+    places needed prove that no packing has fewer sequences.
+    """
+    best, fewest, weights = [], None, np.zeros(np.count_nonzero(counts))
+    least = -(-int((counts * np.arange(capacity + 1)).sum()) // capacity)
+    for rate in (0.1, 0.025):
+        if fewest == least or not least:
+            break
+        solution = solve_configurations(counts, capacity, weights, rate)
+        for share in np.linspace(1, 0.1, 10):
+            rounded = round_configurations(solution, counts, capacity, share)
+            sequences = sum(times for _, times in rounded)
+            if fewest is None or sequences < fewest:
+                best, fewest = rounded, sequences
+    return best
 
 
 @dataclass(frozen=True)
@@ -115,15 +178,7 @@ class PackingPlan:
 
 def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
     """Plan the sequences for ``counts[length]`` pieces of each length up to ``capacity``."""
-    left = counts.astype(np.int64).copy()
-    chosen = []
-    for filling, times in solve_configurations(left, capacity):
-        if int(times + 1e-6):
-            chosen.append((filling, int(times + 1e-6)))
-    for filling, times in chosen:
-        for length, repeats in filling.items():
-            left[length] -= times * repeats
-    chosen += [(filling, 1) for filling in best_fit(left, capacity)]
+    chosen = fill_sequences(counts.astype(np.int64), capacity)
     runs, ranks, sequence = [], np.zeros(capacity + 1, np.int64), 0
     for filling, times in chosen:
         offset = 0

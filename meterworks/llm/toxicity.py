@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from meterworks.sources.tables import read_table
 
 WORDS = re.compile(r"\w+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 class WordHashes(dict):

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from meterworks.llm import (
     embedding_dedup, exact_dedup, line_dedup, mixing, packing, sharding, simhash_dedup, token_scan, toxicity, url_rules,
 )
-from meterworks.llm.tokens import VOCABULARY, WordIds, token_bytes
+from meterworks.llm.tokens import TextIds, token_bytes
 from meterworks.sources.tables import stream_table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -49,13 +49,13 @@ def test_end_of_text_marks_are_special_only_where_asked(special):
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(10)
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     whole.encode_special_tokens = not special
-    words = WordIds(os.path.join(folder, VOCABULARY), special)
+    encoder = TextIds(folder, special)
     # Made-up texts with the mark beside spaces, line ends, words and itself.
     parts = ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>", " ", " ", "\n", "lime", "'s", "42", "é"]
-    texts = ["a <|endoftext|> b"] + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(2000)]
+    texts = ["a <|endoftext|> b", "a" + " " * 2_000_000 + "b<|endoftext|>", "\n " * 600_000, "x" * 100_000] + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(2000)]
     for text in texts:
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
-    assert (50256 in np.frombuffer(words.encode(texts[0]), "<u4")) == special
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert (50256 in np.frombuffer(encoder.encode(texts[0]), "<u4")) == special
 
 
 def test_packed_pieces_rebuild_every_document(odd):
@@ -75,15 +75,36 @@ def test_packed_pieces_rebuild_every_document(odd):
             assert offset == end
             end += length
         assert end <= 64
+    assert packing.pack_documents(odd.limit(0), 64).count() == 0
+
+
+def best_fit_by_hand(counts, capacity):
+    rooms = []
+    for length in np.flatnonzero(counts)[::-1]:
+        for _ in range(counts[length]):
+            fits = [k for k, room in enumerate(rooms) if room >= length]
+            if fits:
+                rooms[min(fits, key=rooms.__getitem__)] -= length
+            else:
+                rooms.append(capacity - length)
+    return len(rooms)
+
+
+def test_packing_needs_no_more_sequences_than_best_fit():
+    rng = np.random.default_rng(1)
+    cases = [np.clip(rng.lognormal(4, 1, 3_000).astype(int), 1, 128), rng.integers(1, 129, 800), rng.choice([33, 47, 90], 700), [64], [70, 70, 70]]
+    for lengths in cases:
+        counts = np.bincount(lengths, minlength=129)
+        plan, by_hand = packing.plan_packing(counts, 128), best_fit_by_hand(counts, 128)
+        assert sum(times for _, times in packing.best_fit(counts, 128)) == by_hand
+        assert -(-int(np.sum(lengths)) // 128) <= plan.sequences <= by_hand
+    assert packing.plan_packing(np.zeros(129, int), 128).sequences == 0
 
 
-def test_packing_plan_is_close_to_the_least_number_of_sequences():
-    lengths = np.clip(np.random.default_rng(1).lognormal(4, 1, 20_000).astype(int), 1, 128)
-    counts = np.bincount(lengths, minlength=129)
-    plan = packing.plan_packing(counts, 128)
-    least = -(-int((counts * np.arange(129)).sum()) // 128)
-    assert plan.sequences <= max(least, len(packing.best_fit(counts, 128))) * 1.01
-    assert packing.plan_packing(np.zeros(129, int), 128).sequences == 0
+def test_packing_finds_fillings_that_fit_exactly():
+    counts = np.zeros(1025, int)
+    counts[[768, 128]] = 100_000, 200_000
+    assert packing.plan_packing(counts, 1024).sequences == 100_000
 
 
 def test_toxicity_finds_held_out_insults_and_odd_texts_score(spark, odd):
