@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterworks.llm.tokens import TEXTS_PER_BATCH
+from meterworks.session import session_settings
 from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table
 
@@ -95,7 +97,9 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     lines = texts.mapInArrow(line_rows(min_words), "doc_id long, text_key long, line int, span int, longest int, id binary")
     # Rows equal in doc_id and text are one document, not copies of each other.
-    level = ranked(materialise(lines, "lines").distinct(), ["id"], "suffixes-1")
+    with session_settings(docs.sparkSession, spark_sql_execution_arrow_maxRecordsPerBatch=TEXTS_PER_BATCH):
+        lines = materialise(lines, "lines")
+    level = ranked(lines.distinct(), ["id"], "suffixes-1")
     found, width = [], 1
     while True:
         # Two prefixes of this width cover any run of width to 2 * width - 1 lines.

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterworks.llm.tokens import token_bytes
+from meterworks.llm.tokens import TEXTS_PER_BATCH, token_bytes
+from meterworks.session import session_settings
 from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table
 
@@ -219,10 +220,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces of that length in earlier parts.  No task sees all pieces of one
     length.
     """
-    parts = materialise(
-        pieces.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "pieces"
-    )
     spark = pieces.sparkSession
+    with session_settings(spark, spark_sql_execution_arrow_maxRecordsPerBatch=TEXTS_PER_BATCH):
+        parts = materialise(
+            pieces.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "pieces"
+        )
     per_part = parts.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
     histogram = per_part.groupBy("length").agg(F.sum("_n").alias("n")).collect()
     counts = np.zeros(capacity + 1, np.int64)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.llm.tiles import label_groups, tile_links
+from meterworks.llm.tokens import TEXTS_PER_BATCH
+from meterworks.session import session_settings
 from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table
 
@@ -71,10 +73,11 @@ def group_by_simhash(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     the text), ``fingerprint``, and ``first_id`` and ``first_key``, those of
     the group's smallest document.  A null ``doc_id`` comes before others.
     """
-    prints = materialise(
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), simhash_column(F.col("text"), shingle).alias("fingerprint")),
-        "fingerprints",
-    )
+    with session_settings(docs.sparkSession, spark_sql_execution_arrow_maxRecordsPerBatch=TEXTS_PER_BATCH):
+        prints = materialise(
+            docs.select("doc_id", F.xxhash64("text").alias("text_key"), simhash_column(F.col("text"), shingle).alias("fingerprint")),
+            "fingerprints",
+        )
     distinct = materialise(
         prints.groupBy(F.col("fingerprint").alias("id")).agg(F.min(F.struct("doc_id", "text_key")).alias("first")), "distinct"
     )

@@ -25,6 +25,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END_OF_TEXT = {"<|endoftext|>": 50256}
 # tiktoken's pattern search runs out of stack on white space much longer than this.
 LONG_SPACE = 50_000
+#: Texts that a Python worker gets at once, in jobs that set it; whole texts add up.
+TEXTS_PER_BATCH = "500"
 
 
 class TextIds:

@@ -16,9 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.llm.tokens import TEXTS_PER_BATCH
+from meterworks.session import session_settings
 from meterworks.sources.tables import read_table
 
 WORDS = re.compile(r"\w+")
@@ -63,8 +66,9 @@ class ToxicityModel:
         spark = SparkSession.getActiveSession()
         model = spark.sparkContext.broadcast(self)
 
-        @F.pandas_udf("double")
-        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Arrow arrays hand out one text at a time; pandas would hold a copy of the whole batch.
+        @F.arrow_udf("double")
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             m = model.value
             dense = np.zeros((1 << m.bits) + 1)
             dense[m.slots] = m.weights
@@ -72,9 +76,9 @@ class ToxicityModel:
             for texts in batches:
                 sums = []
                 for text in texts:
-                    slots = feature_slots(text, m.bits, hashes)
+                    slots = feature_slots(text.as_py(), m.bits, hashes)
                     sums.append(dense[distinct(slots[dense[slots] != 0])].sum())
-                yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, float) + dense[-1], -40, 40))))
+                yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float) + dense[-1], -40, 40))))
 
         return scores(text)
 
@@ -140,7 +144,8 @@ def train_toxicity(
 
     # A fixed order makes the model the same however the rows arrive.
     one = labelled.select("text", "toxic").mapInPandas(features, "slots binary, toxic int").repartition(1)
-    found = one.sortWithinPartitions(F.xxhash64("slots"), "toxic").mapInPandas(fit, "slot long, weight double").toPandas()
+    with session_settings(labelled.sparkSession, spark_sql_execution_arrow_maxRecordsPerBatch=TEXTS_PER_BATCH):
+        found = one.sortWithinPartitions(F.xxhash64("slots"), "toxic").mapInPandas(fit, "slot long, weight double").toPandas()
     return ToxicityModel(bits, found["slot"].to_numpy(np.int64), found["weight"].to_numpy(float))
 
 
