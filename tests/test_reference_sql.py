@@ -6,8 +6,10 @@ import pytest
 
 from helpers import assert_same_rows
 from conftest import data_dir
-from meterworks.plans import accounts, arrivals, billing, capacity, erasure, ingest, orders, payloads, timelines, usage
-from meterworks.streaming import jobs
+from meterworks.plans import (
+    accounts, arrivals, billing, capacity, disputes, erasure, ingest, orders, payloads, timelines, usage,
+)
+from meterworks.streaming import jobs, watch
 
 CASES = [
     (orders.revenue_by_nation_1996, orders.REVENUE_BY_NATION_1996_SQL),
@@ -80,6 +82,10 @@ CASES = [
     (jobs.stream_enrich_events, jobs.STREAM_ENRICH_EVENTS_SQL),
     (jobs.stream_quantity_alerts, jobs.STREAM_QUANTITY_ALERTS_SQL),
     (jobs.stream_change_feed_merge, accounts.MERGE_ACCOUNT_CHANGES_SQL),
+    (watch.stream_usage_after_changes, watch.STREAM_USAGE_AFTER_CHANGES_SQL),
+    (watch.stream_silent_accounts, watch.STREAM_SILENT_ACCOUNTS_SQL),
+    (disputes.account_rate_sheet, disputes.ACCOUNT_RATE_SHEET_SQL),
+    (disputes.downgrades_after_failures, disputes.DOWNGRADES_AFTER_FAILURES_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
