@@ -17,10 +17,10 @@ from meterworks.functions.text import norm_lower, norm_upper, trim_ws
 from meterworks.functions.unicode import name_key, nfc
 from meterworks.operators.asof import asof_join
 from meterworks.operators.dedup import first_per_key
+from meterworks.operators.delta import table_delta
 from meterworks.operators.graph import connected_components, parent_chains
 from meterworks.plans.ingest import CLEAN_EVENTS_SQL, clean_events, with_clean
-from meterworks.session import shared_dir
-from meterworks.sources.sinks import materialise, read_latest, write_changes
+from meterworks.sources.sinks import read_latest, write_changes, write_table
 from meterworks.sources.tables import read_table, table_exists
 
 IMAGE = [
@@ -230,23 +230,56 @@ FROM s WHERE op <> 'D'
 """
 
 
-def write_account_history(spark: SparkSession, base_dir: str, table_path: str, buckets: int = 64) -> None:
+def write_account_history(spark: SparkSession, base_dir: str, table_path: str) -> None:
     """Bring the stored history at ``table_path`` up to date.
 
-    A change that arrives late, with a lower ``seq`` than changes already
-    stored, shifts the versions after it.  The table is partitioned by a hash
-    of ``account_id``, and only parts that hold a version that is new or no
-    longer true are written again.  All rows come from the snapshot and the
-    feed, so a run that stops midway is mended by the next one.
+    Each run stores only the versions that are new or no longer true, beside
+    the older rows; closed versions stay in the files they are in.  A change
+    that arrives late, with a lower ``seq`` than changes already stored,
+    shifts the versions after it, so those are stored anew.  All rows come
+    from the snapshot and the feed, so a run that stops midway is mended by
+    the next one.  ``read_account_history`` returns the table.
     """
-    shared_dir(spark)
-    bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
-    history = materialise(account_history(spark, base_dir).withColumn("bucket", bucket), "history")
-    if table_exists(spark, table_path):
-        stored = spark.read.schema(history.schema).parquet(table_path)
-        outdated = history.exceptAll(stored).unionByName(stored.exceptAll(history)).select("bucket").distinct()
-        history = history.join(F.broadcast(materialise(outdated, "outdated")), "bucket", "left_semi")
-    history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
+    history = account_history(spark, base_dir)
+    if not table_exists(spark, table_path):
+        write_changes(history, table_path, 0)
+        return
+    last = spark.read.parquet(table_path).agg(F.max("batch_id")).first()[0] or 0
+    write_changes(history.exceptAll(read_account_history(spark, table_path)), table_path, last + 1)
+
+
+def read_account_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The history kept by ``write_account_history``."""
+    return read_latest(spark, table_path, ["account_id", "version"])
+
+
+def export_account_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What turns the accounts snapshot into the current accounts, for partners who hold the snapshot."""
+    old = read_table(spark, base_dir, "accounts")
+    new = merge_account_changes(spark, base_dir).select(*old.columns)
+    # Changes may name no account.
+    delta = table_delta(old, new.where(F.col("account_id").isNotNull()), "account_id")
+    return delta.select("account_id", "op", "changed", *IMAGE, "created_at")
+
+
+def write_account_delta(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Store the delta for a partner as a table of its own, replacing an earlier one."""
+    write_table(export_account_delta(spark, base_dir), path)
+
+
+_COMPARED = ["account_name", "email", "plan", "country", "currency", "parent_account_id", "credit_limit", "status", "created_at"]
+EXPORT_ACCOUNT_DELTA_SQL = f"""
+WITH n AS (SELECT * FROM ({MERGE_ACCOUNT_CHANGES_SQL}) t WHERE account_id IS NOT NULL), d AS (
+  SELECT coalesce(n.account_id, a.account_id) AS account_id,
+    CASE WHEN a.account_id IS NULL THEN 'I' WHEN n.account_id IS NULL THEN 'D' ELSE 'U' END AS op,
+    list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) AS diff,
+    {", ".join(f"n.{c}" for c in _COMPARED)}
+  FROM accounts a FULL JOIN n ON a.account_id = n.account_id
+)
+SELECT account_id, op, CASE WHEN op = 'U' THEN diff ELSE [] END AS changed,
+  account_name, email, plan, country, currency, parent_account_id, credit_limit, status, created_at
+FROM d WHERE op <> 'U' OR len(diff) > 0
+"""
 
 
 def asof_event_plan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows
+from meterworks.operators.delta import apply_delta
 from meterworks.plans import accounts, arrivals, billing, capacity, erasure, ingest, timelines, usage
 from meterworks.sources.tables import read_table, table_exists
 from meterworks.streaming import jobs
@@ -137,18 +138,40 @@ def test_history_write_takes_in_late_changes(spark, scratch):
     for i, part in enumerate([changes.slice(0, half), changes.slice(half)]):
         pq.write_table(part, os.path.join(feed, f"part-{i}.parquet"))
         accounts.write_account_history(spark, base, table)
-    stored = spark.read.parquet(table).drop("bucket")
+    stored = accounts.read_account_history(spark, table)
     assert_same_rows(stored.collect(), accounts.account_history(spark, data_dir(SF)).select(*stored.columns).collect())
 
 
-def test_history_write_keeps_closed_versions(spark, scratch):
-    base = data_dir(SF)
-    table = os.path.join(scratch, "history")
+def test_one_new_change_leaves_all_other_stored_versions_in_their_files(spark, scratch):
+    base, table = os.path.join(scratch, "in"), os.path.join(scratch, "history")
+    feed = os.path.join(base, "account_changes.parquet")
+    os.makedirs(feed)
+    shutil.copy(os.path.join(data_dir(SF), "accounts.parquet"), base)
+    changes = pq.read_table(os.path.join(data_dir(SF), "account_changes.parquet"))
+    pq.write_table(changes, os.path.join(feed, "part-0.parquet"))
     accounts.write_account_history(spark, base, table)
+    files = {f: os.stat(f).st_mtime_ns for f in spark.read.parquet(table).inputFiles() for f in [f.removeprefix("file://")]}
+    # A made-up change: the account with the latest one changes once more.
+    last = max((r for r in changes.to_pylist() if r["op"] == "U"), key=lambda r: r["seq"])
+    later = last["received_at"] + dt.timedelta(days=90)
+    new = dict(last, change_id=10**12, seq=last["seq"] + 10**6, changed_at=later, received_at=later, plan="free")
+    pq.write_table(changes.schema.empty_table().from_pylist([new], changes.schema), os.path.join(feed, "part-1.parquet"))
     accounts.write_account_history(spark, base, table)
-    stored = spark.read.parquet(table)
-    assert stored.count() == accounts.account_history(spark, base).count()
-    assert stored.groupBy("account_id", "version").count().where("count > 1").count() == 0
+    assert all(os.stat(f).st_mtime_ns == t for f, t in files.items())
+    added = spark.read.parquet(table).where("batch_id = 1").collect()
+    assert {r["account_id"] for r in added} == {last["account_id"]} and len(added) == 2
+    stored = accounts.read_account_history(spark, table)
+    assert_same_rows(stored.collect(), accounts.account_history(spark, base).select(*stored.columns).collect())
+
+
+def test_account_delta_turns_the_snapshot_into_the_current_accounts(spark, scratch):
+    base = data_dir("odd")
+    accounts.write_account_delta(spark, base, scratch + "/delta")
+    delta, old = spark.read.parquet(scratch + "/delta"), read_table(spark, base, "accounts")
+    new = accounts.merge_account_changes(spark, base).where("account_id is not null").select(*old.columns).collect()
+    once = apply_delta(old, delta, "account_id")
+    assert_same_rows(once.collect(), new)
+    assert_same_rows(apply_delta(once, delta, "account_id").collect(), new)
 
 
 def test_bill_month_rerun_replaces_only_that_month(spark, scratch):

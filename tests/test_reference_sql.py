@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows
 from conftest import data_dir
 from meterworks.plans import (
-    accounts, arrivals, billing, capacity, disputes, erasure, ingest, orders, payloads, timelines, usage,
+    accounts, activity, arrivals, billing, capacity, disputes, erasure, ingest, orders, payloads, timelines, usage,
 )
 from meterworks.streaming import jobs, watch
 
@@ -84,6 +84,8 @@ CASES = [
     (jobs.stream_change_feed_merge, accounts.MERGE_ACCOUNT_CHANGES_SQL),
     (watch.stream_usage_after_changes, watch.STREAM_USAGE_AFTER_CHANGES_SQL),
     (watch.stream_silent_accounts, watch.STREAM_SILENT_ACCOUNTS_SQL),
+    (activity.rolling_active_accounts, activity.ROLLING_ACTIVE_ACCOUNTS_SQL),
+    (accounts.export_account_delta, accounts.EXPORT_ACCOUNT_DELTA_SQL),
     (disputes.account_rate_sheet, disputes.ACCOUNT_RATE_SHEET_SQL),
     (disputes.downgrades_after_failures, disputes.DOWNGRADES_AFTER_FAILURES_SQL),
 ]
