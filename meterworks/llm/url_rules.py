@@ -48,7 +48,8 @@ def host_key(host: Column) -> Column:
 def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pass over sorted rules and pages; give each page the longest rule opened in this part.
 
-    The stack holds, per open interval, its key and its rules by path.
+    The stack holds, per open interval, its key, its rules by path and the
+    lengths of these paths: only prefixes of such a length are looked up.
     """
     part, stack = TaskContext.get().partitionId(), []
     for batch in batches:
@@ -58,12 +59,13 @@ def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 stack.pop()
             if verdict is not None:
                 if not stack or stack[-1][0] != key:
-                    stack.append((key, {}))
-                rules = stack[-1][1]
+                    stack.append((key, {}, set()))
+                _, rules, lengths = stack[-1]
+                lengths.add(len(path))
                 rules[path] = max((len(host + path), host + path, verdict), rules.get(path, (0,)))
                 found.append((None, None))
                 continue
-            fits = [rules[path[:n]] for _, rules in stack for n in range(len(path) + 1) if path[:n] in rules]
+            fits = [rules[path[:n]] for _, rules, lengths in stack for n in lengths if path[:n] in rules]
             found.append(max(fits)[1:] if fits else (None, None))
         batch["part"] = part
         batch[["rule", "found"]] = pd.DataFrame(found, index=batch.index, columns=["rule", "found"], dtype=object)

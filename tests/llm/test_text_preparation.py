@@ -185,7 +185,7 @@ def test_url_rules_equal_brute_force(spark):
     hosts = ["net", "example.net", "a.example.net", "notexample.net", "example.com", "b.example.com", "org", "x.org", ""]
     rules = sorted({(rng.choice(hosts[:-1]), rng.choice(["/", "/en/", "/en/a", ""]), rng.choice(["allow", "block"])) for _ in range(14)})
     urls = [f"http://{rng.choice(hosts).upper()}{rng.choice(['', '/', '/en/', '/en/abc?x=/de/', '/de/#y'])}" for _ in range(400)]
-    urls += [None, "", "no scheme", "a://b://net/", "http://net?q"]
+    urls += [None, "", "no scheme", "a://b://net/", "http://net?q", "http://example.net/en/" + "a/" * 500_000, "http://net"]
 
     def expected(url):
         rest = (url or "").partition("://")[2]
