@@ -20,7 +20,7 @@ from meterworks.operators.dedup import first_per_key
 from meterworks.operators.delta import table_delta
 from meterworks.operators.graph import connected_components, parent_chains
 from meterworks.plans.ingest import CLEAN_EVENTS_SQL, clean_events, with_clean
-from meterworks.sources.sinks import read_latest, write_changes, write_table
+from meterworks.sources.sinks import materialise, read_latest, write_changes, write_table
 from meterworks.sources.tables import read_table, table_exists
 
 IMAGE = [
@@ -285,7 +285,11 @@ FROM d WHERE op <> 'U' OR len(diff) > 0
 def asof_event_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean event with the account version in force at its event time."""
     ev = clean_events(spark, base_dir).select("event_id", "account_id", "event_time")
-    versions = account_history(spark, base_dir).select("account_id", "version", "valid_from", "valid_to", "plan", "status")
+    # Read back from a table, the versions can be broadcast if they are few, and
+    # a very active account's events can be split if they are not.
+    versions = materialise(
+        account_history(spark, base_dir).select("account_id", "version", "valid_from", "valid_to", "plan", "status"), "versions"
+    )
     hit = asof_join(ev, versions, ["account_id"], "event_time", "valid_from")
     # Versions of one account may cover the same instant when commit times
     # go backwards; the highest version wins.

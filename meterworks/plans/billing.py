@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators.asof import asof_join, validity_intervals
 from meterworks.plans.ingest import clean_events, with_clean
+from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table
 
 PRICE_KEY = ["meter", "plan", "currency"]
@@ -353,8 +354,9 @@ def bill_usage_by_plan_version(
     ev = clean_events(spark, base_dir).where(within(*month)).select(
         "event_id", "account_id", "meter", "quantity", "event_time"
     )
-    versions = account_history(spark, base_dir).select(
-        "account_id", "version", "valid_from", "valid_to", "plan", "currency"
+    # A table of their own lets Spark broadcast few versions, or split the events of a very active account.
+    versions = materialise(
+        account_history(spark, base_dir).select("account_id", "version", "valid_from", "valid_to", "plan", "currency"), "versions"
     )
     hit = asof_join(ev, versions, ["account_id"], "event_time", "valid_from")
     # Versions may overlap when commit times go backwards; the highest wins.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.text import norm_lower
 from meterworks.operators.dedup import first_per_key
+from meterworks.session import split_skewed_joins
 from meterworks.sources.sinks import write_table
 from meterworks.sources.tables import read_table
 
@@ -130,6 +131,7 @@ def classified_events(spark: SparkSession, base_dir: str, wide: bool = False) ->
 
     ``wide`` keeps attrs, tags and payload; without it they are never read.
     """
+    split_skewed_joins(spark)
     raw = read_table(spark, base_dir, "meter_events")
     if not wide:
         raw = raw.drop(*WIDE_COLUMNS)
@@ -150,6 +152,7 @@ def clean_events(spark: SparkSession, base_dir: str, wide: bool = False) -> Data
     named by the ``meterworks.cleanEventsPath`` session setting, which must
     have been written by ``write_ingest`` from the same feed.
     """
+    split_skewed_joins(spark)
     stored = spark.conf.get(CLEAN_TABLE_CONF, None)
     if stored:
         cols = [c for c in CLEAN_COLUMNS if c != "event_date"] + (list(WIDE_COLUMNS) if wide else [])

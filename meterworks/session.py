@@ -17,6 +17,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+# Lets Spark split a skewed join although a later step wanted its rows by the
+# same key; that step then shuffles them again, already folded.
+SPLIT_ALWAYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "meterworks",
@@ -37,6 +42,7 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        SPLIT_ALWAYS: "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -58,6 +64,17 @@ def build_session(
     return spark
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Make this session split a very active account's rows in every join with its account.
+
+    Without it Spark leaves them in one task whenever the join is followed by
+    a grouping, a window or another join by account.  A value that the caller
+    has set stays.
+    """
+    if spark.conf.get(SPLIT_ALWAYS, None) in (None, "false") and not spark.sparkContext.getConf().contains(SPLIT_ALWAYS):
+        spark.conf.set(SPLIT_ALWAYS, "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for checkpoints and intermediate tables.
 

@@ -438,8 +438,19 @@ def test_first_deliveries_survive_a_stop_before_the_commit(spark, scratch, half_
     assert got.count() == got.select("event_id").distinct().count() == want
 
 
-@pytest.mark.parametrize("query", [ingest.ingest_meter_events, timelines.running_usage_per_account])
-def test_joins_split_the_rows_of_a_very_active_account(spark, query):
+# Queries over clean events, with the number of joins by account that their events go through.
+ACCOUNT_JOINS = [
+    (ingest.ingest_meter_events, 1), (timelines.running_usage_per_account, 1), (usage.usage_by_region_meter, 1),
+    (usage.usage_cube, 2), (usage.daily_usage_report, 1), (usage.account_activity_span, 1), (usage.tag_usage, 1),
+    (billing.asof_event_prices, 2), (billing.bill_usage_monthly, 2), (billing.top_accounts_by_amount, 2),
+    (billing.events_without_price, 2), (billing.outage_affected_usage, 1), (billing.credit_limit_breaches, 2),
+    (billing.bill_usage_by_plan_version, 2), (billing.outage_credit_notes, 2), (billing.invoice_late_adjustments, 2),
+    (accounts.asof_event_plan, 2), (accounts.account_tree_usage, 1),
+]
+
+
+@pytest.mark.parametrize("query,joins", ACCOUNT_JOINS, ids=[q.__name__ for q, _ in ACCOUNT_JOINS])
+def test_joins_split_the_rows_of_a_very_active_account(spark, query, joins):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -453,7 +464,8 @@ def test_joins_split_the_rows_of_a_very_active_account(spark, query):
     try:
         rows = query(spark, data_dir("sf0.01"))
         rows.collect()
-        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+        final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("skew=true") >= joins
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
