@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows
 from conftest import data_dir
 from meterworks.plans import (
-    accounts, activity, arrivals, billing, capacity, disputes, erasure, ingest, orders, payloads, timelines, usage,
+    accounts, activity, arrivals, assurance, billing, capacity, disputes, erasure, ingest, orders, payloads, timelines, usage,
 )
 from meterworks.streaming import jobs, watch
 
@@ -88,6 +88,9 @@ CASES = [
     (accounts.export_account_delta, accounts.EXPORT_ACCOUNT_DELTA_SQL),
     (disputes.account_rate_sheet, disputes.ACCOUNT_RATE_SHEET_SQL),
     (disputes.downgrades_after_failures, disputes.DOWNGRADES_AFTER_FAILURES_SQL),
+    (assurance.audit_invoice_sample, assurance.AUDIT_INVOICE_SAMPLE_SQL),
+    (assurance.reconcile_usage_billing, assurance.RECONCILE_USAGE_BILLING_SQL),
+    (assurance.hold_suspect_usage, assurance.HOLD_SUSPECT_USAGE_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
