@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.llm.line_dedup import mark_listed
 from meterworks.session import new_work_path, session_settings
 from meterworks.sources.sinks import materialise
 from meterworks.sources.tables import read_table, stream_table
@@ -76,13 +77,12 @@ def exact_groups(docs: DataFrame, index: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", digest(), row_place().alias("place"), text.alias("text"))
-    # Only digests that came again can stand for several texts.  Read back from a
-    # table they are broadcast if they are few; for more, Spark filters the texts
-    # of large inputs by them before it shuffles.
-    hits = materialise(index.where("group_size > 1").select("text_sha256"), "hits")
+    # Only digests that came again can stand for several texts.  A filter of bounded
+    # size keeps nearly all other texts out of the shuffle.
+    hits = mark_listed(rows, "text_sha256", index.where("group_size > 1"), "text_sha256").where("_listed")
     # Smallest and largest text differ only where a digest stands for several texts.
     bytes_differ = materialise(
-        rows.join(hits, "text_sha256", "left_semi").groupBy("text_sha256").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b").select("text_sha256"),
+        hits.groupBy("text_sha256").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b").select("text_sha256"),
         "collisions",
     )
     agreed = rows.drop("text").join(index, "text_sha256").join(bytes_differ, "text_sha256", "left_anti")
