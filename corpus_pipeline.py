@@ -2,7 +2,7 @@
 
 Each stage takes what the one before kept.  All but the last return the
 columns of ``documents``; the last returns the pieces of the packed
-sequences.
+sequences with their token ids.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -212,23 +213,37 @@ def cut_pieces(docs: DataFrame, tokens: Column, capacity: int) -> DataFrame:
     )
 
 
+def rank_in_part(length: Column, capacity: int) -> Column:
+    """How many earlier rows of the same partition have the same ``length``."""
+
+    @F.pandas_udf("long")
+    def rank(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for lengths in batches:
+            yield lengths.groupby(lengths).cumcount() + seen[lengths]
+            seen += np.bincount(lengths, minlength=capacity + 1)
+
+    return rank(length)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     Pieces of equal length are interchangeable, so each only needs its rank
     among them: its rank within the part of the table it lies in, plus the
     pieces of that length in earlier parts.  No task sees all pieces of one
-    length.
+    length, and only counts are shuffled, not the pieces with their tokens.
     """
     spark = pieces.sparkSession
     with session_settings(spark, spark_sql_execution_arrow_maxRecordsPerBatch=TEXTS_PER_BATCH):
         parts = materialise(
-            pieces.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "pieces"
+            pieces.withColumn("_part", F.spark_partition_id()).withColumn("_rank", rank_in_part(F.col("length"), capacity)), "pieces"
         )
     per_part = parts.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    histogram = per_part.groupBy("length").agg(F.sum("_n").alias("n")).collect()
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = materialise(per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
-    for row in histogram:
+    for row in before.groupBy("length").agg(F.sum("_n").alias("n")).collect():
         counts[row["length"]] = row["n"]
     plan = spark.sparkContext.broadcast(plan_packing(counts, capacity))
 
@@ -237,11 +252,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         sequence, offset = plan.value.place(length.to_numpy(), rank.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_part.select("length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    ranked = parts.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1)
     return (
-        ranked.join(before, ["length", "_part"])
+        parts.join(before, ["length", "_part"])
         .withColumn("_place", place("length", F.col("_before") + F.col("_rank")))
         .select(*[c for c in pieces.columns], "_place.sequence_id", "_place.offset")
     )
@@ -250,15 +262,19 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack every row's text; repeated rows are packed each on their own.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of
-    the piece's ids, four little-endian bytes each), ``sequence_id`` and
-    ``offset``.  Null and empty texts take one place, their separator.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``token_ids`` (the
+    piece's ids, four little-endian bytes each), ``ids_crc32`` (of these
+    bytes), ``sequence_id`` and ``offset``.  The pieces of one sequence,
+    joined by ``offset``, are its tokens.  Null and empty texts take one
+    place, their separator.
     """
     pieces = cut_pieces(docs.select("doc_id", "text"), token_bytes(F.col("text"), tokenizer_dir), capacity)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return pack_pieces(digests, capacity)
+    ids = pieces.select("doc_id", "piece", "start", "length", "token_ids")
+    return pack_pieces(ids, capacity).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents in sequences of at most 1,024 tokens."""
-    return pack_documents(read_table(spark, base_dir, "documents"))
+    """All documents in sequences of at most 1,024 tokens; of each piece's ids only the checksum."""
+    return pack_documents(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )

@@ -78,6 +78,16 @@ def test_packed_pieces_rebuild_every_document(odd):
     assert packing.pack_documents(odd.limit(0), 64).count() == 0
 
 
+def test_packed_pieces_hold_the_tokens_of_the_texts(odd):
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = {}
+    for r in packing.pack_documents(odd, 64).collect():
+        pieces.setdefault(r["doc_id"], {})[r["start"]] = np.frombuffer(r["token_ids"], "<u4").tolist()
+    for doc_id, text, *_ in ODD:
+        ids = [i for _, piece in sorted(pieces[doc_id].items()) for i in piece]
+        assert ids == whole.encode(text or "", add_special_tokens=False).ids + [2]
+
+
 def best_fit_by_hand(counts, capacity):
     rooms = []
     for length in np.flatnonzero(counts)[::-1]:
