@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.text import norm_upper
@@ -104,37 +104,47 @@ def stream_watermark_hourly(spark: SparkSession, base_dir: str, delay: str = "1
     return spark.read.parquet(out)
 
 
-def stream_sliding_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usage per meter in one-hour windows sliding every fifteen minutes.
-
-    Streaming aggregations cannot count distinct values, so the stream keeps
-    one row per (window, meter, account); the distinct count is a count of
-    those rows, taken over the sink table.
-    """
-    work = _work(spark, "sliding")
-    sink = first_delivery_stage(spark, base_dir, work)
+def quarter_usage_job(spark: SparkSession, base_dir: str, work_dir: str) -> str:
+    """Usage per quarter hour, meter and account; late rows update their quarter."""
+    sink = first_delivery_stage(spark, base_dir, work_dir)
     ev = valid_stream(spark, base_dir, stream_first_deliveries(spark, sink))
-    fine = ev.groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"), "meter", "account_id").agg(
+    fine = ev.groupBy(F.window("event_time", "15 minutes").alias("w"), "meter", "account_id").agg(
         F.count(F.lit(1)).alias("events"), F.sum("quantity").cast(QTY).alias("quantity")
-    ).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "meter", "account_id", "events", "quantity",
-    )
-    out = os.path.join(work, "sliding_fine")
+    ).select(F.col("w.start").alias("quarter"), "meter", "account_id", "events", "quantity")
+    out = os.path.join(work_dir, "quarter_usage")
     writer = (
         fine.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(work, "chk_sliding"))
+        .option("checkpointLocation", os.path.join(work_dir, "chk_sliding"))
         .foreachBatch(lambda b, n: write_changes(b, out, n))
     )
     run_available(writer, "sliding_usage")
-    latest = read_latest(spark, out, ["window_start", "meter", "account_id"])
-    return latest.groupBy("window_start", "window_end", "meter").agg(
+    return out
+
+
+def read_sliding_usage(spark: SparkSession, table_path: str) -> DataFrame:
+    """Usage per meter and window of four quarters; an account counts at its first quarter in a window."""
+    by_account = Window.partitionBy("meter", "account_id").orderBy("quarter")
+    quarters = read_latest(spark, table_path, ["quarter", "meter", "account_id"]).withColumn("_before", F.lag("quarter").over(by_account))
+    windows = quarters.withColumn("w", F.window("quarter", "1 hour", "15 minutes"))
+    first = F.col("_before").isNull() | (F.col("_before") < F.col("w.start"))
+    return windows.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "meter").agg(
         F.sum("events").cast("bigint").alias("events"),
-        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(first).alias("accounts"),
         F.sum("quantity").cast(QTY).alias("quantity"),
     )
 
 
+def stream_sliding_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage per meter in one-hour windows sliding every fifteen minutes.
+
+    Streaming aggregations cannot count distinct values, and would keep each
+    event in the state of four windows.  So the stream keeps one row per
+    (quarter hour, meter, account), and the windows are formed from those
+    rows in the sink table.
+    """
+    return read_sliding_usage(spark, quarter_usage_job(spark, base_dir, _work(spark, "sliding")))
+
+
 def stream_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct active accounts and events per UTC day, from the stream."""
     work = _work(spark, "distinct_daily")

@@ -13,6 +13,7 @@ from conftest import data_dir
 from helpers import assert_same_rows
 from meterworks.operators.delta import apply_delta
 from meterworks.plans import accounts, arrivals, billing, capacity, erasure, ingest, timelines, usage
+from meterworks.sources.sinks import read_latest
 from meterworks.sources.tables import read_table, table_exists
 from meterworks.streaming import jobs
 from meterworks.streaming.pipeline import first_delivery_stage
@@ -218,6 +219,24 @@ def test_stream_restart_with_new_input_counts_each_event_once(spark, scratch):
     assert firsts.count() == firsts.select("event_id").distinct().count()
 
 
+def test_sliding_usage_stores_each_event_once_and_restarts(spark, scratch, duck_factory):
+    # The real feed, cut in two by arrival time: the second part arrives after a stop.
+    base, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    feed = os.path.join(base, "meter_events.parquet")
+    os.makedirs(feed)
+    shutil.copy(os.path.join(data_dir(SF), "accounts.parquet"), base)
+    table = pq.read_table(os.path.join(data_dir(SF), "meter_events.parquet"))
+    cut = table.num_rows // 2
+    pq.write_table(table.slice(0, cut), os.path.join(feed, "part-0.parquet"))
+    jobs.quarter_usage_job(spark, base, work)
+    pq.write_table(table.slice(cut), os.path.join(feed, "part-1.parquet"))
+    out = jobs.quarter_usage_job(spark, base, work)
+    stored = read_latest(spark, out, ["quarter", "meter", "account_id"])
+    assert stored.agg(F.sum("events")).first()[0] == ingest.clean_events(spark, base).count()
+    want = duck_factory(data_dir(SF)).execute(jobs.STREAM_SLIDING_USAGE_SQL).fetchall()
+    assert_same_rows(jobs.read_sliding_usage(spark, out).collect(), want)
+
+
 def test_change_feed_stream_restart(spark, scratch):
     base = os.path.join(scratch, "in")
     feed = os.path.join(base, "account_changes.parquet")
